@@ -60,12 +60,14 @@ def period_from_name(name: Column, year_of_folder: Column) -> Column:
 
 def file_name_of(path: Column) -> Column:
     """Text after the last '/'."""
-    return F.regexp_extract(path, r"[^/]*$", 0)
+    return F.substring_index(path, "/", -1)
 
 
 def folder_of(path: Column) -> Column:
     """Text before the last '/', empty when there is none."""
-    return F.when(F.instr(path, "/") > 0, F.regexp_extract(path, r"^(.*)/[^/]*$", 1)).otherwise(F.lit(""))
+    return F.when(
+        F.instr(path, "/") > 0, F.left(path, F.length(path) - F.length(file_name_of(path)) - 1)
+    ).otherwise(F.lit(""))
 
 
 def period_from_path(path: Column) -> Column:

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.amounts import MONEY, amount_unparsed, parse_amount
 from ledgerflow.functions.periods import (
-    period_from_path,
     period_label,
     quarter_label,
     quarter_of_label,
 )
 from ledgerflow.functions.tax_ids import digits_only, loader_form
 from ledgerflow.functions.text import blank_to_null
+from ledgerflow.operators.normalize import with_archive_period
 
 # Name stored when an operator's legal name is missing.
 UNKNOWN_NAME = "NÃO INFORMADO"
@@ -52,8 +52,8 @@ def clean_tax_ids(registry: DataFrame, column: str = "cnpj") -> DataFrame:
 def clean_periods(lines: DataFrame) -> DataFrame:
     """Quarter labels of member folders (``1T2021/...``) as ``nT``, the quarter number and ``YYYY-Qn``."""
     raw = F.substring_index(F.col("member_name"), "/", 1)
-    period = period_from_path(F.col("archive_path"))
-    labels = lines.select(raw.alias("raw"), period["year"].alias("year")).distinct()
+    per_path = lines.select("archive_path", raw.alias("raw")).distinct()
+    labels = with_archive_period(per_path, how="left").select("raw", "year").distinct()
     label = quarter_label(F.col("raw"))
     quarter = quarter_of_label(label)
     return labels.select(

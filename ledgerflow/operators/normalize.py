@@ -30,6 +30,28 @@ def placeholder_name(entity_id: Column) -> Column:
     return F.concat(F.lit(PLACEHOLDER_NAME_PREFIX), entity_id)
 
 
+def with_archive_period(rows: DataFrame, path_column: str = "archive_path", how: str = "inner") -> DataFrame:
+    """Add ``year`` and ``quarter`` from the archive path by the naming rules.
+
+    The rules run once per distinct path (one per archive, a tiny table next
+    to the lines) and are joined back; the planner broadcasts that table from
+    its measured size. ``how='inner'`` drops rows whose path gives no period.
+    """
+    paths = rows.groupBy(path_column).agg(F.count(F.lit(1)).alias("_rows"))
+    period = period_from_path(F.col(path_column))
+    # The key is a derived value, not the path column itself, and the filter
+    # depends on the per-path count: so the optimizer can neither copy the
+    # period test back onto every row nor push it below the per-path aggregate.
+    key = F.concat(F.col(path_column), F.lit("/"))
+    periods = paths.select(
+        key.alias("_path_key"), period["year"].alias("year"), period["quarter"].alias("quarter"), "_rows"
+    )
+    if how == "inner":
+        periods = periods.filter(F.when(F.col("_rows") > 0, F.col("year").isNotNull()))
+    joined = rows.join(periods, key == F.col("_path_key"), how)
+    return joined.drop("_path_key", "_rows")
+
+
 def normalize_ledger(
     lines: DataFrame,
     prefixes: Sequence[str] = EXPENSE_ACCOUNT_PREFIXES,
@@ -42,19 +64,18 @@ def normalize_ledger(
     ``account_length`` optionally keeps a single account depth, so parent and
     child balances are not both summed.
     """
-    period = period_from_path(F.col("archive_path"))
-    keep = account_matches(F.col("cd_conta_contabil"), prefixes) & period.isNotNull()
+    keep = account_matches(F.col("cd_conta_contabil"), prefixes)
     if account_length is not None:
         keep = keep & (F.length(F.trim(F.col("cd_conta_contabil"))) == account_length)
     entity_id = F.trim(F.col("reg_ans"))
-    return lines.filter(keep).select(
+    return with_archive_period(lines.filter(keep)).select(
         "archive_path",
         "member_name",
         "line_no",
         entity_id.alias("entity_id"),
         placeholder_name(entity_id).alias("name"),
-        period["year"].alias("year"),
-        period["quarter"].alias("quarter"),
+        "year",
+        "quarter",
         parse_amount(F.col(value_column)).alias("amount"),
     )
 
