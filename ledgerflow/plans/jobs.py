@@ -17,7 +17,12 @@ from ledgerflow.operators.consolidate import consolidate as sum_lines
 from ledgerflow.operators.consolidate import resolve_entities as resolve
 from ledgerflow.operators.normalize import normalize_ledger as ledger_expense_lines
 from ledgerflow.operators.normalize import normalize_registry as registry_projection
-from ledgerflow.plans import chain
+from ledgerflow.plans import chain, stages
+from ledgerflow.session import run_folder
+from ledgerflow.sinks.export import export_csv as csv_export
+from ledgerflow.sinks.export import read_exported
+from ledgerflow.sinks.publish import published_counts
+from ledgerflow.sources.stage import scan_stage as stage_file
 from ledgerflow.tables import read_table
 
 SEARCH_TERM = reports.DEFAULT_TERM
@@ -141,9 +146,16 @@ def attach_tax_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enforce_contract(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.enforce_contract(
+    """Expense rows flagged by the expenses table's constraints; rejects are written apart."""
+    flagged_rows = quality.enforce_contract(
         chain.expenses(spark, folder), quality.expense_rules(), parents=chain.operators(spark, folder)
     )
+    out = run_folder(spark, "contract")
+    flagged_rows.write.mode("overwrite").parquet(f"{out}/checked")
+    stored = spark.read.parquet(f"{out}/checked")
+    stored.filter(~F.col("accepted")).write.mode("overwrite").parquet(f"{out}/rejected")
+    stored.filter("accepted").drop("reasons").write.mode("overwrite").parquet(f"{out}/accepted")
+    return stored
 
 
 def format_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -271,3 +283,56 @@ def answer_statistics_requests(spark: SparkSession, folder: str) -> DataFrame:
     return requests.answer_statistics_requests(
         _requests(spark, folder), chain.operators_with_stubs(spark, folder), chain.summaries(spark, folder)
     )
+
+
+# Stage jobs that write their outputs under a fresh folder in the checkpoint folder.
+
+
+def consolidate_staged_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage one: consolidated expense per registry id and quarter, exported as compressed CSV."""
+    out = run_folder(spark, "stage-one")
+    return stages.run_stage_one(spark, chain.ledger_lines(spark, folder), chain.registry(spark, folder), out).consolidated
+
+
+def export_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Consolidated rows written as compressed headed CSV and read back as text."""
+    out = run_folder(spark, "export")
+    path = csv_export(chain.consolidated(spark, folder), f"{out}/consolidated_csv")
+    return read_exported(spark, path).select("entity_id", "tax_id", "name", "year", "quarter", "amount")
+
+
+def scan_stage(spark: SparkSession, folder: str) -> DataFrame:
+    """The consolidated hand-off file read back with typed columns."""
+    out = run_folder(spark, "hand-off")
+    path = csv_export(chain.consolidated(spark, folder), f"{out}/consolidated_csv")
+    return stage_file(spark, path)
+
+
+def validate_enrich_aggregate(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage two: aggregates per exact name and state, exported as compressed CSV."""
+    out = run_folder(spark, "stage-two")
+    reg = chain.registry(spark, folder)
+    return stages.run_stage_two(spark, chain.consolidated(spark, folder), reg, out).aggregates
+
+
+def _stage_three(spark: SparkSession, folder: str) -> stages.StageThree:
+    reg = chain.registry(spark, folder)
+    consolidated_rows = chain.consolidated(spark, folder)
+    aggregates = summaries.summarize_cumulative(chain.enriched(consolidated_rows, reg))
+    return stages.run_stage_three(spark, reg, consolidated_rows, aggregates, run_folder(spark, "stage-three"))
+
+
+def load_published_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage three: accepted and rejected rows per published table."""
+    return _stage_three(spark, folder).summary
+
+
+def load_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows written per published table and rejected rows per table and reason."""
+    return _stage_three(spark, folder).report
+
+
+def publish_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The three published tables' row counts, read back after a full-refresh write."""
+    result = _stage_three(spark, folder)
+    return published_counts(spark, f"{result.target}/tables")
