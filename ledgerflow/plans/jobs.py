@@ -17,7 +17,8 @@ from ledgerflow.operators.consolidate import consolidate as sum_lines
 from ledgerflow.operators.consolidate import resolve_entities as resolve
 from ledgerflow.operators.normalize import normalize_ledger as ledger_expense_lines
 from ledgerflow.operators.normalize import normalize_registry as registry_projection
-from ledgerflow.plans import chain, stages
+from ledgerflow.plans import chain, landed, stages
+from ledgerflow.sources import archives, listing, workbooks
 from ledgerflow.session import run_folder
 from ledgerflow.sinks.export import export_csv as csv_export
 from ledgerflow.sinks.export import read_exported
@@ -336,3 +337,66 @@ def publish_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The three published tables' row counts, read back after a full-refresh write."""
     result = _stage_three(spark, folder)
     return published_counts(spark, f"{result.target}/tables")
+
+
+# Index pages and the archive catalog.
+
+
+def _links(spark: SparkSession, folder: str) -> DataFrame:
+    return listing.listing_links(read_table(spark, folder, "listing_pages"))
+
+
+def listing_links(spark: SparkSession, folder: str) -> DataFrame:
+    return _links(spark, folder)
+
+
+def archive_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    return listing.archive_catalog(_links(spark, folder))
+
+
+def pending_archives(spark: SparkSession, folder: str) -> DataFrame:
+    return listing.pending_archives(listing.archive_catalog(_links(spark, folder)), read_table(spark, folder, "landed_files"))
+
+
+def latest_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest three listed quarters; a shortfall is logged (``require_periods`` stops a run)."""
+    periods = listing.latest_periods(listing.archive_catalog(_links(spark, folder)), n=3)
+    return periods.select("year", "quarter", "url")
+
+
+# Landed archives.
+
+
+def scan_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The member manifest of every landed archive; member bytes are staged under generated names."""
+    return archives.scan_archives(landed.staged_members(spark, folder))
+
+
+def profile_files(spark: SparkSession, folder: str) -> DataFrame:
+    return archives.profile_files(landed.staged_members(spark, folder))
+
+
+def scan_delimited(spark: SparkSession, folder: str) -> DataFrame:
+    members = landed.staged_members(spark, folder)
+    return archives.scan_delimited(archives.delimited_records(members, archives.profile_files(members)))
+
+
+def scan_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    return workbooks.scan_workbooks(landed.staged_members(spark, folder))
+
+
+def resolve_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return landed.landed(landed.staged_members(spark, folder)).layouts
+
+
+def normalize_generic(spark: SparkSession, folder: str) -> DataFrame:
+    parts = landed.landed(landed.staged_members(spark, folder))
+    return landed.landed_expense_lines(parts)[1]
+
+
+def ingest_landed_archives(spark: SparkSession, folder: str) -> DataFrame:
+    return landed.ingest_landed_archives(spark, folder)
+
+
+def union_sources(spark: SparkSession, folder: str) -> DataFrame:
+    return landed.union_sources(spark, folder)
