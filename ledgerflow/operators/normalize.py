@@ -37,19 +37,23 @@ def with_archive_period(rows: DataFrame, path_column: str = "archive_path", how:
     to the lines) and are joined back; the planner broadcasts that table from
     its measured size. ``how='inner'`` drops rows whose path gives no period.
     """
-    paths = rows.groupBy(path_column).agg(F.count(F.lit(1)).alias("_rows"))
-    period = period_from_path(F.col(path_column))
-    # The key is a derived value, not the path column itself, and the filter
-    # depends on the per-path count: so the optimizer can neither copy the
-    # period test back onto every row nor push it below the per-path aggregate.
-    key = F.concat(F.col(path_column), F.lit("/"))
-    periods = paths.select(
-        key.alias("_path_key"), period["year"].alias("year"), period["quarter"].alias("quarter"), "_rows"
+    # The rules are evaluated as an aggregate over the distinct paths, and the
+    # join key is derived from the path: so filters on the period - written
+    # here or inferred from later joins on year and quarter - stop at this
+    # table instead of being copied onto every row of the scan.
+    distinct_paths = rows.select(path_column).distinct()
+    periods = distinct_paths.groupBy(path_column).agg(
+        F.first(period_from_path(F.col(path_column))).alias("_period")
+    ).select(
+        F.concat(F.col(path_column), F.lit("/")).alias("_path_key"),
+        F.col("_period.year").alias("year"),
+        F.col("_period.quarter").alias("quarter"),
     )
     if how == "inner":
-        periods = periods.filter(F.when(F.col("_rows") > 0, F.col("year").isNotNull()))
+        periods = periods.filter(F.col("year").isNotNull())
+    key = F.concat(F.col(path_column), F.lit("/"))
     joined = rows.join(periods, key == F.col("_path_key"), how)
-    return joined.drop("_path_key", "_rows")
+    return joined.drop("_path_key")
 
 
 def normalize_ledger(

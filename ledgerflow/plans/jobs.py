@@ -261,29 +261,31 @@ def _requests(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "api_requests")
 
 
-def answer_detail_requests(spark: SparkSession, folder: str) -> DataFrame:
-    return requests.answer_detail_requests(
-        _requests(spark, folder),
-        chain.operators_with_stubs(spark, folder),
-        chain.summaries(spark, folder),
-        chain.expenses(spark, folder),
+def _published(spark: SparkSession, folder: str) -> stages.Published:
+    """The published tables the service reads, written once for this run."""
+    return stages.publish_from_lines(
+        spark, chain.ledger_lines(spark, folder), chain.registry(spark, folder), run_folder(spark, "published")
     )
 
 
+def answer_detail_requests(spark: SparkSession, folder: str) -> DataFrame:
+    tables = _published(spark, folder)
+    summaries_table = tables.summaries.withColumn("n_quarters", F.col("n_quarters").cast("bigint"))
+    return requests.answer_detail_requests(_requests(spark, folder), tables.operators, summaries_table, tables.expenses)
+
+
 def answer_history_requests(spark: SparkSession, folder: str) -> DataFrame:
-    return requests.answer_history_requests(
-        _requests(spark, folder), chain.operators_with_stubs(spark, folder), chain.expenses(spark, folder)
-    )
+    tables = _published(spark, folder)
+    return requests.answer_history_requests(_requests(spark, folder), tables.operators, tables.expenses)
 
 
 def answer_list_requests(spark: SparkSession, folder: str) -> DataFrame:
-    return requests.answer_list_requests(_requests(spark, folder), chain.operators_with_stubs(spark, folder))
+    return requests.answer_list_requests(_requests(spark, folder), _published(spark, folder).operators)
 
 
 def answer_statistics_requests(spark: SparkSession, folder: str) -> DataFrame:
-    return requests.answer_statistics_requests(
-        _requests(spark, folder), chain.operators_with_stubs(spark, folder), chain.summaries(spark, folder)
-    )
+    tables = _published(spark, folder)
+    return requests.answer_statistics_requests(_requests(spark, folder), tables.operators, tables.summaries)
 
 
 # Stage jobs that write their outputs under a fresh folder in the checkpoint folder.

@@ -128,3 +128,26 @@ def run_stage_three(
     for p in parts[1:]:
         summary = summary.unionByName(p)
     return StageThree(target, report, summary)
+
+
+@dataclass
+class Published:
+    operators: DataFrame
+    expenses: DataFrame
+    summaries: DataFrame
+
+
+def publish_from_lines(spark: SparkSession, lines: DataFrame, registry: DataFrame, target: str) -> Published:
+    """Consolidate once, then publish the accepted rows of the three tables and read them back.
+
+    The consolidated rows are written first, so the ledger lines are scanned
+    and aggregated a single time for all three tables.
+    """
+    consolidated_path = f"{target}/consolidated"
+    chain.consolidate_staged_lines(lines, registry).write.mode("overwrite").parquet(consolidated_path)
+    consolidated = spark.read.parquet(consolidated_path)
+    aggregates = summarize_cumulative(chain.enriched(consolidated, registry))
+    flagged = build_tables(registry, consolidated, aggregates)
+    accepted = {n: df.filter("accepted").drop("accepted", "reasons") for n, df in flagged.items()}
+    publish_tables(accepted, f"{target}/tables")
+    return Published(*(read_published(spark, f"{target}/tables", n) for n in ("operators", "expenses", "summaries")))
