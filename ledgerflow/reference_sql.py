@@ -147,7 +147,11 @@ def reference_sql(name: str) -> str:
     visit(name)
     ctes = [f"{n} AS (\n{_body(n)[0]}\n)" for n in order[:-1]]
     final = _body(name)[0]
-    return f"WITH {', '.join(ctes)}\n{final}" if ctes else final
+    if not ctes:
+        return final
+    if re.match(r"(?is)^with\s", final):
+        return f"WITH {', '.join(ctes)},\n{final[4:].lstrip()}"
+    return f"WITH {', '.join(ctes)}\n{final}"
 
 
 HELPERS = ("ledger_line_periods",)
