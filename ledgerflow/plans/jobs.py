@@ -379,8 +379,14 @@ def profile_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_delimited(spark: SparkSession, folder: str) -> DataFrame:
-    members = landed.staged_members(spark, folder)
-    return archives.scan_delimited(archives.delimited_records(members, archives.profile_files(members)))
+    """Raw text fields of every delimited member; dropped long lines are counted per member."""
+    work = run_folder(spark, "delimited")
+    members = landed.staged_members(spark, folder, work=work)
+    records = archives.delimited_records(members, archives.profile_files(members))
+    records.write.mode("overwrite").parquet(f"{work}/records")
+    stored = spark.read.parquet(f"{work}/records")
+    archives.dropped_long_lines(stored).write.mode("overwrite").parquet(f"{work}/dropped_long_lines")
+    return archives.scan_delimited(stored)
 
 
 def scan_workbooks(spark: SparkSession, folder: str) -> DataFrame:
@@ -388,11 +394,13 @@ def scan_workbooks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resolve_columns(spark: SparkSession, folder: str) -> DataFrame:
-    return landed.landed(landed.staged_members(spark, folder)).layouts
+    work = run_folder(spark, "layouts")
+    return landed.landed(landed.staged_members(spark, folder, work=work), work).layouts
 
 
 def normalize_generic(spark: SparkSession, folder: str) -> DataFrame:
-    parts = landed.landed(landed.staged_members(spark, folder))
+    work = run_folder(spark, "generic")
+    parts = landed.landed(landed.staged_members(spark, folder, work=work), work)
     return landed.landed_expense_lines(parts)[1]
 
 

@@ -51,10 +51,17 @@ class Landed:
     periods: DataFrame
 
 
-def landed(members: DataFrame) -> Landed:
-    """All derived frames of a staged members table."""
+def landed(members: DataFrame, work: str | None = None) -> Landed:
+    """All derived frames of a staged members table.
+
+    With ``work``, the member profiles (the Python-sniffed part) are written
+    there once and read back, so later scans do not sniff again.
+    """
     manifest = scan_archives(members)
     profiles = profile_files(members)
+    if work is not None:
+        profiles.write.mode("overwrite").parquet(f"{work}/profiles")
+        profiles = members.sparkSession.read.parquet(f"{work}/profiles")
     records = delimited_records(members, profiles)
     books = scan_workbooks(members)
     fields = scan_delimited(records).unionByName(books)
@@ -64,12 +71,12 @@ def landed(members: DataFrame) -> Landed:
     return Landed(members, manifest, profiles, records, fields, layouts, periods)
 
 
-def staged_members(spark: SparkSession, folder: str, dedupe: bool = False) -> DataFrame:
+def staged_members(spark: SparkSession, folder: str, dedupe: bool = False, work: str | None = None) -> DataFrame:
     """Expand the landed archives of ``folder`` into a staged members table (written once per run)."""
     archives = read_table(spark, folder, "ledger_archives")
     if dedupe:
         archives = distinct_archives(archives)
-    return stage_members(expand_archives(archives), f"{run_folder(spark, 'members')}/members")
+    return stage_members(expand_archives(archives), f"{work or run_folder(spark, 'members')}/members")
 
 
 def landed_expense_lines(parts: Landed) -> tuple[DataFrame, DataFrame]:
@@ -95,7 +102,8 @@ def ingest_landed_archives(spark: SparkSession, folder: str, n_periods: int = 3)
     """
     catalog = archive_catalog(listing_links(read_table(spark, folder, "listing_pages")))
     wanted = require_periods(latest_periods(catalog, n_periods), n_periods).select("year", "quarter")
-    parts = landed(staged_members(spark, folder, dedupe=True))
+    work = run_folder(spark, "ingest")
+    parts = landed(staged_members(spark, folder, dedupe=True, work=work), work)
     parts.periods = parts.periods.join(wanted, ["year", "quarter"], "left_semi")
     ledger_lines, generic_lines = landed_expense_lines(parts)
     return consolidate_landed(ledger_lines, generic_lines, chain.registry(spark, folder))
@@ -115,7 +123,8 @@ def union_sources(spark: SparkSession, folder: str) -> DataFrame:
         "quarter",
         "amount",
     )
-    parts = landed(staged_members(spark, folder))
+    work = run_folder(spark, "union")
+    parts = landed(staged_members(spark, folder, work=work), work)
     paths = parts.manifest.select("archive_id", "archive_path").distinct()
     ledger_lines, generic_lines = landed_expense_lines(parts)
     landed_rows = ledger_lines.withColumn("source", F.lit("landed_ledger")).unionByName(
