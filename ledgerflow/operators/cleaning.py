@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.amounts import MONEY, amount_unparsed, parse_amount
+from ledgerflow.functions.display import brl_currency, compact_amount, mask_tax_id
 from ledgerflow.functions.periods import (
     period_label,
     quarter_label,
@@ -78,3 +79,16 @@ def clean_expenses(consolidated: DataFrame) -> DataFrame:
         F.col("quarter").cast("int").alias("quarter"),
         F.col("amount").try_cast(MONEY).alias("amount"),
     ).filter(F.col("tax_id").rlike(FOURTEEN_DIGITS))
+
+
+def format_report(expenses: DataFrame) -> DataFrame:
+    """Display columns for exported expenses: masked tax id, pt-BR currency and compact amount."""
+    return expenses.select(
+        "tax_id",
+        "year",
+        "quarter",
+        "amount",
+        mask_tax_id(F.col("tax_id")).alias("tax_id_display"),
+        brl_currency(F.col("amount")).alias("amount_display"),
+        compact_amount(F.col("amount")).alias("compact"),
+    )

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.display import brl_currency, compact_amount, mask_tax_id
 from ledgerflow.operators import analytics, cleaning, growth, quality, registry, reports, requests, summaries
 from ledgerflow.operators.consolidate import consolidate as sum_lines
 from ledgerflow.operators.consolidate import resolve_entities as resolve
@@ -19,6 +18,7 @@ from ledgerflow.operators.normalize import normalize_ledger as ledger_expense_li
 from ledgerflow.operators.normalize import normalize_registry as registry_projection
 from ledgerflow.plans import chain, landed, stages
 from ledgerflow.sources import archives, listing, workbooks
+from ledgerflow.sources import registry as registry_source
 from ledgerflow.session import run_folder
 from ledgerflow.sinks.export import export_csv as csv_export
 from ledgerflow.sinks.export import read_exported
@@ -66,9 +66,7 @@ def validate_tax_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_registry(spark: SparkSession, folder: str) -> DataFrame:
-    return chain.registry(spark, folder).select(
-        F.col("line_no").alias("seq"), "registro_operadora", "cnpj", "razao_social", "modalidade", "uf"
-    )
+    return registry_source.scan_registry(chain.registry(spark, folder))
 
 
 # Stage two: validation, enrichment, summaries.
@@ -160,16 +158,7 @@ def enforce_contract(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def format_report(spark: SparkSession, folder: str) -> DataFrame:
-    exp = chain.expenses(spark, folder)
-    return exp.select(
-        "tax_id",
-        "year",
-        "quarter",
-        "amount",
-        mask_tax_id(F.col("tax_id")).alias("tax_id_display"),
-        brl_currency(F.col("amount")).alias("amount_display"),
-        compact_amount(F.col("amount")).alias("compact"),
-    )
+    return cleaning.format_report(chain.expenses(spark, folder))
 
 
 # Analytic reports over the published tables.
