@@ -154,7 +154,7 @@ def reference_sql(name: str) -> str:
     return f"WITH {', '.join(ctes)}\n{final}"
 
 
-HELPERS = ("ledger_line_periods",)
+HELPERS = ("ledger_line_periods", "published_rows")
 
 
 def all_reference_sql() -> dict[str, str]:
