@@ -50,7 +50,10 @@ def deaccumulate(expenses: DataFrame, reset_yearly: bool = False) -> DataFrame:
 
 def _growth():
     c, p = F.col("current_delta"), F.col("previous_delta")
-    return F.when(p > 0, F.try_divide((c - p) * F.lit(100), p))
+    # Deltas of decimal(15,2) amounts fit these narrower types; narrow operands
+    # leave room for 18 decimal places in the quotient instead of 6-8.
+    change = ((c - p) * F.lit(100)).try_cast("decimal(20,2)")
+    return F.when(p > 0, F.try_divide(change, p.try_cast("decimal(18,2)")))
 
 
 def period_growth(deltas: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 def _norm(v):
     if isinstance(v, float):
-        return ("f", float(f"{v:.7g}")) if math.isfinite(v) else ("f", str(v))
+        return ("f", v)
     if isinstance(v, Decimal):
         return ("d", v.normalize() if v != 0 else Decimal(0))
     if isinstance(v, (list, tuple)):
@@ -31,6 +31,23 @@ def _norm(v):
     return v
 
 
+def _coarse(v):
+    """A sort key in which doubles that differ only in their last digits sort together."""
+    if isinstance(v, tuple) and len(v) == 2 and v[0] == "f" and isinstance(v[1], float):
+        return ("f", float(f"{v[1]:.4g}")) if math.isfinite(v[1]) else ("f", str(v[1]))
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        if len(a) == 2 and a[0] == "f" == b[0] and isinstance(a[1], float) and isinstance(b[1], float):
+            return math.isclose(a[1], b[1], rel_tol=1e-9, abs_tol=1e-9)
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def rows_of_spark(df) -> tuple[list[str], list[tuple]]:
     cols = df.columns
     return cols, [tuple(_norm(r[c]) for c in cols) for r in df.collect()]
@@ -44,7 +61,11 @@ def rows_of_duck(con, sql: str, cols: list[str]) -> list[tuple]:
 
 
 def same_rows(a: list[tuple], b: list[tuple]) -> bool:
-    return sorted(map(repr, a)) == sorted(map(repr, b))
+    if len(a) != len(b):
+        return False
+    sa = sorted(a, key=lambda r: repr(_coarse(r)))
+    sb = sorted(b, key=lambda r: repr(_coarse(r)))
+    return all(_close(x, y) for x, y in zip(sa, sb))
 
 
 def diff(a: list[tuple], b: list[tuple], n: int = 5) -> str:
