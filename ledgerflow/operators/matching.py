@@ -3,12 +3,14 @@
 A term matches a text when the folded text contains the folded term, '%'
 standing for any run and '_' for any one character. Every literal piece of
 the term (between wildcards) must then occur in the text, so each term is
-paired only with texts sharing its rarest trigram, and the pairs are checked
-exactly. Trigram counts come from one aggregate over the texts, a table
-bounded by the number of distinct three-character strings.
-
-Terms without any literal piece of three characters ('%', 'de', 'a_c') match
-broadly by nature; they are checked against every text by a conditional join.
+paired only with texts sharing its rarest gram, and the pairs are checked
+exactly. Grams are the three-character substrings of a piece, or the whole
+piece when it is shorter; texts are indexed by their 1-, 2- and 3-grams. Gram
+counts come from one aggregate over the texts, a table bounded by the number
+of distinct strings of up to three characters.
+
+Terms made only of wildcards ('%', '_') match nearly every text by nature;
+they alone are checked against every text, by a conditional join.
 """
 
 from __future__ import annotations
@@ -22,18 +24,22 @@ GRAM = 3
 
 
 def _grams_of(folded: str) -> str:
-    """SQL for the distinct trigrams of a folded text column."""
+    """SQL for the distinct 1-, 2- and 3-grams of a folded text column."""
     return (
-        f"array_distinct(transform(sequence(1, greatest(length({folded}) - {GRAM - 1}, 1)), "
-        f"i -> substring({folded}, i, {GRAM})))"
+        f"array_distinct(flatten(transform(sequence(1, least({GRAM}, length({folded}))), "
+        f"n -> transform(sequence(1, length({folded}) - n + 1), i -> substring({folded}, i, n)))))"
     )
 
 
 def _term_grams(pattern_folded: str) -> str:
-    """SQL for the trigrams of a folded term's literal pieces (between '%' and '_')."""
+    """SQL for the grams of a folded term's literal pieces (between '%' and '_').
+
+    A piece gives its trigrams, or itself when shorter than three characters.
+    """
     return (
-        f"array_distinct(flatten(transform(filter(split({pattern_folded}, '[%_]'), s -> length(s) >= {GRAM}), "
-        f"s -> transform(sequence(1, length(s) - {GRAM - 1}), i -> substring(s, i, {GRAM})))))"
+        f"array_distinct(flatten(transform(filter(split({pattern_folded}, '[%_]'), s -> length(s) > 0), "
+        f"s -> transform(sequence(1, greatest(length(s) - {GRAM - 1}, 1)), "
+        f"i -> substring(s, i, least({GRAM}, length(s)))))))"
     )
 
 
@@ -47,7 +53,7 @@ def match_terms(terms: DataFrame, texts: DataFrame) -> DataFrame:
     folded_texts = texts.filter(F.col("text").isNotNull()).select(
         "key", fold(F.col("text")).alias("_ft")
     )
-    text_grams = folded_texts.filter(F.length("_ft") >= GRAM).select(
+    text_grams = folded_texts.filter(F.length("_ft") >= 1).select(
         "key", F.explode(F.expr(_grams_of("_ft"))).alias("gram")
     )
     gram_counts = text_grams.groupBy("gram").agg(F.count(F.lit(1)).alias("_n"))
@@ -60,7 +66,7 @@ def match_terms(terms: DataFrame, texts: DataFrame) -> DataFrame:
     per_gram = selective.select("term_key", "_fp", F.explode("_grams").alias("gram")).join(
         gram_counts, "gram", "left"
     )
-    # A trigram no text has gets count 0 and is picked: such a term matches nothing.
+    # A gram no text has gets count 0 and is picked: such a term matches nothing.
     rarest = per_gram.groupBy("term_key", "_fp").agg(
         F.min_by(F.col("gram"), F.coalesce(F.col("_n"), F.lit(0))).alias("gram")
     )
