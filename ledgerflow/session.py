@@ -39,11 +39,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """
     found = spark.conf.get("spark.checkpoint.dir", None)
     if not found:
-        found = spark.sparkContext.getCheckpointDir()
+        try:
+            found = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            found = None
     if not found:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         found = warehouse.rstrip("/") + "/ledgerflow-checkpoints"
-        spark.sparkContext.setCheckpointDir(found)
+        try:
+            spark.sparkContext.setCheckpointDir(found)
+        except Exception:
+            spark.conf.set("spark.checkpoint.dir", found)
     return found
 
 
