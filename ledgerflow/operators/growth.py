@@ -87,3 +87,17 @@ def top_growth(deltas: DataFrame, k: int = 5) -> DataFrame:
         F.round(F.col("current_delta"), 2).cast(DELTA).alias("quarter_expense"),
         F.round(F.col("_growth"), 2).cast(DELTA).alias("growth_pct"),
     )
+
+
+def growth_history(deltas: DataFrame) -> DataFrame:
+    """Every operator-quarter's delta and growth (not only the top k), with name and period label."""
+    return deltas.select(
+        "tax_id",
+        "seq",
+        "name",
+        period_label(F.col("year"), F.col("quarter")).alias("period"),
+        "amount",
+        "current_delta",
+        "previous_delta",
+        F.round(_growth(), 2).cast(DELTA).alias("growth_pct"),
+    )

@@ -11,7 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.amounts import amount_unparsed
 from ledgerflow.functions.tax_ids import digits_only, is_valid_tax_id
+from ledgerflow.operators.normalize import EXPENSE_ACCOUNT_PREFIXES, account_matches
 
 PCT = "decimal(5,1)"
 
@@ -241,3 +243,20 @@ def load_report(tables: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def dropped_lines_by_archive(lines: DataFrame, prefixes=EXPENSE_ACCOUNT_PREFIXES) -> DataFrame:
+    """Per archive path, expense-account lines that consolidation leaves out or reads as 0.
+
+    ``lines`` carries ``year`` (null when the archive path gives no period).
+    Counts: lines without a period, lines without a registry id, and lines
+    whose final balance text was not readable.
+    """
+    rid = F.trim(F.col("reg_ans"))
+    on_accounts = lines.filter(account_matches(F.col("cd_conta_contabil"), prefixes))
+    return on_accounts.groupBy("archive_path").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(F.col("year").isNull()).alias("no_period"),
+        F.count_if(F.col("year").isNotNull() & (rid.isNull() | (rid == ""))).alias("no_id"),
+        F.count_if(amount_unparsed(F.col("vl_saldo_final"))).alias("unparsed_amount"),
+    )

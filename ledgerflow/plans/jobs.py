@@ -18,6 +18,7 @@ from ledgerflow.operators.consolidate import consolidate as sum_lines
 from ledgerflow.operators.consolidate import resolve_entities as resolve
 from ledgerflow.operators.normalize import normalize_ledger as ledger_expense_lines
 from ledgerflow.operators.normalize import normalize_registry as registry_projection
+from ledgerflow.operators.normalize import with_archive_period
 from ledgerflow.plans import chain, landed, stages
 from ledgerflow.sources import archives, listing, workbooks
 from ledgerflow.sources import registry as registry_source
@@ -406,3 +407,19 @@ def ingest_landed_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 def union_sources(spark: SparkSession, folder: str) -> DataFrame:
     return landed.union_sources(spark, folder)
+
+
+# Reports added beyond the stage outputs.
+
+
+def dropped_line_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per archive, expense-account lines without a period, without an id, or with unreadable amounts."""
+    lines = read_table(spark, folder, "ledger_lines").select(
+        "archive_path", "reg_ans", "cd_conta_contabil", "vl_saldo_final"
+    )
+    return quality.dropped_lines_by_archive(with_archive_period(lines, how="left"))
+
+
+def operator_growth_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every operator-quarter's delta and growth rate, for charts per operator."""
+    return growth.growth_history(growth.deaccumulate(chain.expenses(spark, folder)))
