@@ -1,4 +1,7 @@
-"""Operator rules on hand-built rows: duplicate rules, lags across year ends, merges, paging, matching."""
+"""Operator rules on hand-built rows: duplicate rules, lags across year ends, merges, paging, matching.
+
+Company names, tax ids and requests below are made up for the test.
+"""
 
 from __future__ import annotations
 

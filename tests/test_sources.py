@@ -1,4 +1,7 @@
-"""Registry file reading, CSV export round trip and the hand-off column check (files written by the test)."""
+"""Registry file reading, CSV export round trip and the hand-off column check.
+
+The files are written by the test; their registry rows and ids are made up.
+"""
 
 from __future__ import annotations
 
