@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -29,6 +29,13 @@ _PIECE = re.compile(rb"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
 # White space beyond ASCII and the separators 1C-1F, as UTF-8: next to these a word start isn't certain.
 _OTHER_SPACE = re.compile(rb"[\x1c-\x1f]|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
 
+# One space and characters that every Unicode version puts in the same classes: ASCII and Latin-1 letters.
+_PLAIN = re.compile(rb" (?:[!-;=-~]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+")
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Byte-level vocabularies write printable bytes as themselves and the others, in order, from U+0100 on.
+_PRINTED = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_BYTES = {chr(b): b for b in _PRINTED} | {chr(0x100 + k): b for k, b in enumerate(b for b in range(256) if b not in _PRINTED)}
+
 
 def vocabulary_text(path: str | None = None) -> str:
     """The content of a vocabulary file; by default the 50k byte-level one in ``TOKENIZER_DIR``."""
@@ -57,55 +64,78 @@ class ChunkEncoder:
 
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        names = [self.tokenizer.id_to_token(k) or "" for k in range(self.tokenizer.get_vocab_size())]
+        special = self.tokenizer.get_added_tokens_decoder()
+        ranks = {bytes(_BYTES[c] for c in name): k for k, name in enumerate(names) if k not in special}
+        # The same merges in a library that is several times faster on words it hasn't seen.
+        self.plain = tiktoken.Encoding("plain", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.widths = np.array([len(name) for name in names])
         self.pieces: dict[bytes, bytes] = {}
-        self.chunks: dict[bytes, tuple[bytes, bytes, bytes]] = {}
+        self.chunks: dict[bytes, list] = {}
 
     def _whole(self, text: bytes) -> bytes:
         ids = self.tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids
         return np.array(ids, "<u4").tobytes()
 
-    def _joined(self, pieces: list[bytes]) -> bytes:
-        """Ids of whole words, each with the white space before it."""
+    def learn(self, pieces: Iterable[bytes]) -> dict[bytes, bytes]:
+        """Ids of whole words, each with the white space before it.
+
+        Unknown plain words are encoded as one text, which the lengths of its tokens take apart again. All
+        else goes to the vocabulary's own library, piece by piece.
+        """
         known = self.pieces
-        try:
-            return b"".join([known[piece] for piece in pieces])
-        except KeyError:
-            missing = list({piece for piece in pieces if piece not in known})
-        if len(known) > self.remembered_pieces:
-            known.clear()
-            missing = list(set(pieces))
-        found = self.tokenizer.encode_batch([piece.decode("utf-8", "replace") for piece in missing], add_special_tokens=False)
-        for piece, encoding in zip(missing, found, strict=True):
-            known[piece] = np.array(encoding.ids, "<u4").tobytes()
-        return b"".join([known[piece] for piece in pieces])
-
-    def encode(self, text: bytes) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit numbers."""
-        if _OTHER_SPACE.search(text):
-            return self._whole(text)
-        done, open_end = [], b""
+        missing = [piece for piece in pieces if piece not in known]
+        joined, alone = [], []
+        for piece in missing:
+            (joined if _PLAIN.fullmatch(piece) else alone).append(piece)
+        if joined:
+            ids = self.plain.encode_to_numpy(b"".join(joined).decode(), disallowed_special=()).astype("<u4")
+            cuts = 4 * (np.searchsorted(np.cumsum(self.widths[ids]), np.cumsum([len(piece) for piece in joined])) + 1)
+            text = ids.tobytes()
+            known.update(zip(joined, [text[a:b] for a, b in zip([0, *cuts[:-1].tolist()], cuts.tolist(), strict=True)], strict=True))
+        if alone:
+            found = self.tokenizer.encode_batch([piece.decode("utf-8", "replace") for piece in alone], add_special_tokens=False)
+            known.update(zip(alone, (np.array(x.ids, "<u4").tobytes() for x in found), strict=True))
+        return known
+
+    def _parts(self, text: bytes) -> list[list]:
+        """The text in order: chunk entries, and between them the words that each join repairs."""
+        parts, open_end = [], b""
         for chunk in chunks(text):
-            parts = self.chunks.get(chunk)
-            if parts is None:
+            entry = self.chunks.get(chunk)
+            if entry is None:
                 pieces = _PIECE.findall(chunk)
                 if len(pieces) < 2:
                     open_end += chunk
                     continue
-                parts = pieces[0], self._joined(pieces[1:-1]), pieces[-1]
-                if len(self.chunks) >= self.remembered_chunks:
-                    self.chunks.clear()
-                self.chunks[chunk] = parts
-            head, inner, tail = parts
-            done.append(self._joined(_PIECE.findall(open_end + head)))
-            done.append(inner)
-            open_end = tail
-        done.append(self._joined(_PIECE.findall(open_end)))
-        return b"".join(done)
+                entry = self.chunks[chunk] = [pieces[0], pieces[1:-1], pieces[-1]]
+            parts.append([None, _PIECE.findall(open_end + entry[0])])
+            parts.append(entry)
+            open_end = entry[2]
+        parts.append([None, _PIECE.findall(open_end)])
+        return parts
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit numbers."""
+        if len(self.pieces) > self.remembered_pieces:
+            self.pieces.clear()
+        if len(self.chunks) > self.remembered_chunks:
+            self.chunks.clear()
+        plans = [None if _OTHER_SPACE.search(text) else self._parts(text) for text in texts]
+        new = {piece for plan in plans for part in plan or () if type(part[1]) is list for piece in part[1]}
+        known, done = self.learn(new), []
+        for text, plan in zip(texts, plans, strict=True):
+            for part in plan or ():
+                if type(part[1]) is list:
+                    part[1] = b"".join([known[piece] for piece in part[1]])
+            done.append(self._whole(text) if plan is None else b"".join([part[1] for part in plan]))
+        return done
 
 
 @lru_cache(maxsize=2)
@@ -120,7 +150,7 @@ def encoded(documents: DataFrame, vocabulary: str) -> DataFrame:
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(vocabulary)
         for batch in slices(batches, 256):
-            ids = [own.encode(text) for text in texts(batch)]
+            ids = own.encode(texts(batch))
             offsets = pa.array(np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32))
             values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(offsets, values)], names=["doc_id", "ids"])

@@ -117,8 +117,8 @@ def token_pieces(documents: DataFrame, vocabulary: str, capacity: int = CAPACITY
         end = np.array([END_ID], "<u4").tobytes()
         for batch in slices(batches, 256):
             rows, pieces, starts, lengths, ids = [], [], [], [], []
-            for row, text in enumerate(texts(batch)):
-                found = own.encode(text) + end
+            for row, found in enumerate(own.encode(texts(batch))):
+                found += end
                 n = len(found) // 4
                 cuts = [0, *range(n % capacity or capacity, n + 1, capacity)]
                 for piece, (start, stop) in enumerate(zip(cuts, cuts[1:], strict=False)):

@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import byte_pairs, languages, line_duplicates, near_duplicates, packing, secret_spans
+from ledgerflow.llm import (
+    attention_model,
+    byte_pairs,
+    fingerprints,
+    languages,
+    line_duplicates,
+    near_duplicates,
+    nearest,
+    packing,
+    page_text,
+    secret_spans,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,6 +32,11 @@ def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, and how alike they are."""
+    return fingerprints.edited_fingerprints(_table(spark, folder, "documents"))
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of near copies, and which one of the group to keep."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
@@ -77,3 +93,19 @@ def encoding_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document by the attention model and by a word model; a tenth is held out."""
+    return attention_model.scored(_table(spark, folder, "documents"), _fold(10) == 0, byte_pairs.vocabulary_text())
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.extracted(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors to every twentieth one, searched among all."""
+    vectors = _table(spark, folder, "embeddings")
+    return nearest.nearest(vectors, vectors.where("vec_id % 20 = 0"))
