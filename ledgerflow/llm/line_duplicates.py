@@ -3,7 +3,7 @@
 A line's tokens are the distinct hashes of its runs of five words. Two lines match when the Jaccard
 similarity of their token sets is at least ``minimum`` per cent. Tokens are ordered from rare to
 frequent, and only a prefix of that order is indexed: sets that are similar enough must share a token
-within their prefixes. Lengths and positions discard most of what shares one, and the full token sets
+within their prefixes. Lengths, positions and parities discard most of what shares one, and the full token sets
 decide. Matching lines form groups, and the first line of a group, by document and line number, stays.
 
 Frequent tokens are counted over all lines; the 262,144 most frequent set the order, which moves hot
@@ -26,6 +26,7 @@ MINIMUM = 80
 FREQUENT_TOKENS = 1 << 18
 _COUNT_AT_ONCE = 1 << 22
 _SLOT_BITS = 22
+LEADER_TURNS = 3
 
 
 def _line_tokens(batch: pa.RecordBatch, memo: WordHashes) -> tuple[np.ndarray, ...]:
@@ -92,6 +93,8 @@ def _prefixes(ranks: np.ndarray, minimum: int):
             starts = np.cumsum(sizes) - sizes
             lines = np.add.reduceat(mixed(tokens + np.uint64(1)), starts) if len(rows) else np.empty(0, np.uint64)
             lines = mixed(lines + sizes.astype(np.uint64)).view(np.int64)
+            bits = np.uint64(1) << (tokens & np.uint64(63))
+            parity = np.bitwise_xor.reduceat(bits, starts).view(np.int64) if len(rows) else lines
             kept = sizes - (sizes * minimum + 99) // 100 + 1
             for k, line in enumerate(lines.tolist()):  # a line's copies need no index of their own
                 if line in seen:
@@ -106,9 +109,10 @@ def _prefixes(ranks: np.ndarray, minimum: int):
                     pa.array(numbers),
                     pa.array(lines),
                     pa.array(sizes.astype(np.int32)),
+                    pa.array(parity),
                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(tokens[inside].view(np.int64))),
                 ],
-                names=["doc_id", "line_no", "line", "size", "prefix"],
+                names=["doc_id", "line_no", "line", "size", "parity", "prefix"],
             )
 
     return step
@@ -147,30 +151,36 @@ def repeated_lines(documents: DataFrame, minimum: int = MINIMUM) -> DataFrame:
     """
     documents = documents.select("doc_id", "text")
     step = _prefixes(_rarity(documents), minimum)
-    lines = stored(documents.mapInArrow(step, "doc_id long, line_no int, line long, size int, prefix array<long>"), "lines")
-    rows = lines.select("line", "size", F.posexplode("prefix").alias("place", "token"))
-    shared = rows.groupBy("token").agg(F.min("line").alias("leader"), F.max("line").alias("other")).where("leader < other")
-    rows = stored(rows.join(shared.drop("other"), "token"), "line-tokens")
-
-    # One comparison with the token's leader settles nearly all lines of a group of copies.
-    led = rows.where("line = leader").select("token", F.col("size").alias("size_b"), F.col("place").alias("place_b")).distinct()
-    pairs = rows.where("line <> leader").join(led, "token").select(F.col("line").alias("a"), F.col("leader").alias("b"), "size", "place", "size_b", "place_b")
-    pairs = stored(_possible(pairs, minimum), "line-pairs")
-    links = stored(_confirmed(pairs, lines, documents, minimum), "line-links")
-    groups = stored(components(links), "line-groups")
-
-    # Lines that still share a token across groups are compared with one another.
-    rows = rows.join(groups, F.col("line") == F.col("node"), "left")
-    rows = rows.select("token", "line", "size", "place", F.coalesce("component", "line").alias("component")).distinct()
-    split = rows.groupBy("token").agg(F.min("component").alias("c0"), F.max("component").alias("c1")).where("c0 <> c1")
-    rows = stored(rows.join(split, "token", "left_semi"), "line-tokens")
-    other = rows.toDF("token", "b", "size_b", "place_b", "component_b")
-    rest = rows.withColumnRenamed("line", "a").join(other, "token").where("component < component_b")
-    rest = _possible(rest, minimum).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    rest = stored(rest.join(pairs, ["a", "b"], "left_anti").distinct(), "line-pairs")
-    if not rest.isEmpty():
-        more = stored(_confirmed(rest, lines, documents, minimum), "line-links")
-        groups = stored(components(links.unionByName(more)), "line-groups")
+    lines = stored(documents.mapInArrow(step, "doc_id long, line_no int, line long, size int, parity long, prefix array<long>"), "lines")
+    rows = lines.select("line", "size", "parity", F.posexplode("prefix").alias("place", "token"))
+    shared = rows.groupBy("token").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high")
+    rows = stored(rows.join(shared, "token", "left_semi"), "line-tokens")
+
+    # Lines that share a token are compared with two of them, drawn anew each time, which joins most
+    # groups of copies; what then is still apart is compared with all lines of the other groups.
+    links, tested, groups = None, None, None
+    for turn in range(LEADER_TURNS + 1):
+        grouped = rows if groups is None else rows.join(groups, F.col("line") == F.col("node"), "left")
+        component = F.col("line") if groups is None else F.coalesce("component", "line")
+        grouped = grouped.select("token", "line", "size", "parity", "place", component.alias("component")).distinct()
+        entry = F.struct(F.xxhash64("token", "line", F.lit(turn)).alias("draw"), *grouped.columns[1:])
+        leaders = grouped.groupBy("token").agg(
+            F.min(entry).alias("low"), F.max(entry).alias("high"), F.min("component").alias("c0"), F.max("component").alias("c1")
+        )
+        leaders = leaders.where("c0 <> c1").select("token", F.explode(F.array("low", "high")).alias("other")).select("token", "other.*").drop("draw")
+        if turn == LEADER_TURNS:
+            leaders = grouped.join(leaders, "token", "left_semi")
+        pairs = grouped.join(leaders.toDF("token", "line_b", "size_b", "parity_b", "place_b", "component_b"), "token").where("component <> component_b")
+        pairs = _possible(pairs, minimum).select(F.greatest("line", "line_b").alias("a"), F.least("line", "line_b").alias("b")).distinct()
+        pairs = stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "line-pairs")
+        if pairs.isEmpty():
+            break
+        found = stored(_confirmed(pairs, lines, documents, minimum), "line-links")
+        tested = pairs if tested is None else tested.unionByName(pairs)
+        links = found if links is None else links.unionByName(found)
+        groups = stored(components(links), "line-groups")
+    if groups is None:
+        groups = lines.select(F.col("line").alias("node"), F.col("line").alias("component")).limit(0)
 
     grouped = lines.select("doc_id", "line_no", "line").join(groups, F.col("line") == F.col("node"), "left")
     grouped = grouped.select("doc_id", "line_no", F.coalesce("component", "line").alias("group"))
@@ -179,11 +189,16 @@ def repeated_lines(documents: DataFrame, minimum: int = MINIMUM) -> DataFrame:
 
 
 def _possible(pairs: DataFrame, minimum: int) -> DataFrame:
-    """Length and position filters: what follows the shared token must be enough to match."""
-    after = 1 + F.least(F.col("size") - F.col("place"), F.col("size_b") - F.col("place_b")) - 1 + F.least("place", "place_b")
+    """Filters by length, position and parity that no pair of similar lines fails at its first shared token.
+
+    From that token on, enough tokens must be left to match. And of 64 parities of token counts, no more
+    can differ than the sets have tokens of their own.
+    """
+    both = F.col("size") + F.col("size_b")
     close = 100 * F.least("size", "size_b") >= minimum * F.greatest("size", "size_b")
-    enough = (100 + minimum) * after >= minimum * (F.col("size") + F.col("size_b"))
-    return pairs.where(close & enough).select("a", "b").distinct()
+    enough = (100 + minimum) * F.least(F.col("size") - F.col("place"), F.col("size_b") - F.col("place_b")) >= minimum * both
+    alike = (100 + minimum) * F.bit_count(F.col("parity").bitwiseXOR(F.col("parity_b"))) <= (100 - minimum) * both
+    return pairs.where(close & enough & alike)
 
 
 def without_repeated_lines(documents: DataFrame, minimum: int = MINIMUM) -> DataFrame:
