@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 MONEY = "decimal(15,2)"
 
-# Characters deleted before parsing: the letter R, the dollar sign and any white space.
-CURRENCY_NOISE = r"[R$\s]"
+# Characters deleted before parsing: the letter R, the dollar sign and white space, Unicode's included.
+CURRENCY_NOISE = r"[R$\s\x{0B}\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
 # An optionally signed decimal number with at most one dot.
 READABLE_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"

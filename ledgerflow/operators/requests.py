@@ -28,7 +28,7 @@ STATISTICS_ENDPOINT = "/api/estatisticas"
 DEFAULT_PAGE = 1
 DEFAULT_LIMIT = 10
 
-INTEGER_TEXT = r"^\s*[+-]?[0-9]{1,9}\s*$"
+INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 
 
 def _of_endpoint(requests: DataFrame, endpoint: str) -> DataFrame:
@@ -83,9 +83,10 @@ def answer_history_requests(requests: DataFrame, operators: DataFrame, expenses:
 
 
 def _int_param(raw: Column, default: int) -> tuple[Column, Column]:
-    """(value, ok): null gives the default; non-integer text is not ok."""
+    """(value, ok): null gives the default; non-integer text is not ok. Larger numbers than an int are its limits."""
     ok = raw.isNull() | raw.rlike(INTEGER_TEXT)
-    value = F.when(raw.isNull(), F.lit(default)).otherwise(F.trim(raw).try_cast("int"))
+    within = F.greatest(F.least(F.trim(raw).try_cast("double"), F.lit(2.0**31 - 1)), F.lit(-(2.0**31)))
+    value = F.when(raw.isNull(), F.lit(default)).when(ok, within.cast("int"))
     return value, ok
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators.cleaning import clean_expenses
 from ledgerflow.operators.consolidate import consolidate_by_entity
-from ledgerflow.operators.normalize import normalize_ledger, normalize_registry
+from ledgerflow.operators.normalize import ledger_archive_totals, normalize_registry
 from ledgerflow.operators.quality import name_conflicts, with_record_flags
 from ledgerflow.operators.registry import (
     add_missing_operators,
@@ -41,7 +41,7 @@ def registry(spark: SparkSession, folder: str) -> DataFrame:
 
 def consolidate_staged_lines(lines: DataFrame, registry_rows: DataFrame) -> DataFrame:
     """Staged ledger lines -> expense per registry id and quarter, resolved to tax id and legal name."""
-    return consolidate_by_entity(normalize_ledger(lines), registry_lookup(registry_rows))
+    return consolidate_by_entity(ledger_archive_totals(lines), registry_lookup(registry_rows))
 
 
 def consolidated(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import analytics, cleaning, growth, quality, registry, reports, requests, summaries
 from ledgerflow.operators.consolidate import consolidate as sum_lines
 from ledgerflow.operators.consolidate import resolve_entities as resolve
+from ledgerflow.operators.normalize import ledger_archive_totals
 from ledgerflow.operators.normalize import normalize_ledger as ledger_expense_lines
 from ledgerflow.operators.normalize import normalize_registry as registry_projection
 from ledgerflow.operators.normalize import with_archive_period
@@ -41,7 +42,7 @@ def normalize_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def consolidate(spark: SparkSession, folder: str) -> DataFrame:
-    return sum_lines(ledger_expense_lines(chain.ledger_lines(spark, folder)))
+    return sum_lines(ledger_archive_totals(chain.ledger_lines(spark, folder)))
 
 
 def registry_lookup(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,7 +50,7 @@ def registry_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resolve_entities(spark: SparkSession, folder: str) -> DataFrame:
-    totals = sum_lines(ledger_expense_lines(chain.ledger_lines(spark, folder)))
+    totals = sum_lines(ledger_archive_totals(chain.ledger_lines(spark, folder)))
     return resolve(totals, registry.registry_lookup(chain.registry(spark, folder)))
 
 
@@ -417,7 +418,7 @@ def dropped_line_counts(spark: SparkSession, folder: str) -> DataFrame:
     lines = read_table(spark, folder, "ledger_lines").select(
         "archive_path", "reg_ans", "cd_conta_contabil", "vl_saldo_final"
     )
-    return quality.dropped_lines_by_archive(with_archive_period(lines, how="left"))
+    return quality.dropped_lines_by_archive(with_archive_period(lines, how="left", large=True))
 
 
 def operator_growth_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.periods import period_from_path
 from ledgerflow.functions.tax_ids import digits_only
 from ledgerflow.operators.consolidate import TOTAL, consolidate_by_entity
 from ledgerflow.operators.layouts import normalize_generic, normalize_landed_ledger, pivot_records, resolve_columns
@@ -34,10 +35,15 @@ from ledgerflow.tables import read_table
 
 
 def distinct_archives(archives: DataFrame) -> DataFrame:
-    """One archive per distinct content (the smallest id), so a file landed twice is read once."""
-    keyed = archives.withColumn("_digest", F.sha2(F.col("content"), 256))
-    first = keyed.groupBy("_digest").agg(F.min("archive_id").alias("archive_id"))
-    return keyed.join(first, ["_digest", "archive_id"], "left_semi").drop("_digest")
+    """One archive per quarter and content (the smallest id), so a file landed twice is read once.
+
+    Equal bytes under two quarters are two filings. Archives whose name gives no period are left out.
+    """
+    period = period_from_path(F.col("archive_path"))
+    keys = archives.select("archive_id", period.alias("_period"), F.sha2(F.col("content"), 256).alias("_digest"))
+    keys = keys.filter(F.col("_period.year").isNotNull())
+    first = keys.groupBy("_period", "_digest").agg(F.min("archive_id").alias("archive_id"))
+    return archives.join(first.select("archive_id"), "archive_id", "left_semi")
 
 
 @dataclass
@@ -65,7 +71,7 @@ def landed(members: DataFrame, work: str | None = None) -> Landed:
     records = delimited_records(members, profiles)
     books = scan_workbooks(members)
     fields = scan_delimited(records).unionByName(books)
-    header_columns = profiles.select("archive_id", "member", "columns").unionByName(workbook_profiles(books))
+    header_columns = profiles.filter(~F.lower("member").endswith(".xlsx")).select("archive_id", "member", "columns").unionByName(workbook_profiles(books))
     layouts = resolve_columns(header_columns)
     periods = manifest.filter(F.col("year").isNotNull()).select("archive_id", "year", "quarter").distinct()
     return Landed(members, manifest, profiles, records, fields, layouts, periods)
@@ -95,16 +101,18 @@ def consolidate_landed(ledger_lines: DataFrame, generic_lines: DataFrame, regist
     return by_registry.unionByName(by_tax_id)
 
 
-def ingest_landed_archives(spark: SparkSession, folder: str, n_periods: int = 3) -> DataFrame:
-    """Landed archives of the newest ``n_periods`` listed quarters, consolidated per operator and quarter.
+def ingest_landed_archives(spark: SparkSession, folder: str, n_periods: int | None = None) -> DataFrame:
+    """All landed archives, consolidated per operator and quarter.
 
-    Stops with ``ShortfallError`` when the listing has fewer quarters.
+    With ``n_periods``, only those of the newest listed quarters; stops with
+    ``ShortfallError`` when the listing has fewer.
     """
-    catalog = archive_catalog(listing_links(read_table(spark, folder, "listing_pages")))
-    wanted = require_periods(latest_periods(catalog, n_periods), n_periods).select("year", "quarter")
     work = run_folder(spark, "ingest")
     parts = landed(staged_members(spark, folder, dedupe=True, work=work), work)
-    parts.periods = parts.periods.join(wanted, ["year", "quarter"], "left_semi")
+    if n_periods is not None:
+        catalog = archive_catalog(listing_links(read_table(spark, folder, "listing_pages")))
+        wanted = require_periods(latest_periods(catalog, n_periods), n_periods).select("year", "quarter")
+        parts.periods = parts.periods.join(wanted, ["year", "quarter"], "left_semi")
     ledger_lines, generic_lines = landed_expense_lines(parts)
     return consolidate_landed(ledger_lines, generic_lines, chain.registry(spark, folder))
 

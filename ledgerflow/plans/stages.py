@@ -46,11 +46,14 @@ class StageOne:
 def dropped_line_counts(lines: DataFrame) -> DataFrame:
     """Expense-account lines left out: no period from the archive path, or no registry id."""
     on_accounts = lines.filter(account_matches(F.col("cd_conta_contabil"), ("41", "42")))
-    periods = with_archive_period(on_accounts, how="left")
     rid = F.trim(F.col("reg_ans"))
+    per_archive = on_accounts.groupBy("archive_path").agg(
+        F.count("*").alias("lines"), F.count_if(rid.isNull() | (rid == "")).alias("without_id")
+    )
+    periods = with_archive_period(per_archive, how="left")
     return periods.agg(
-        F.count_if(F.col("year").isNull()).alias("no_period"),
-        F.count_if(F.col("year").isNotNull() & (rid.isNull() | (rid == ""))).alias("no_id"),
+        F.coalesce(F.sum(F.when(F.col("year").isNull(), F.col("lines"))), F.lit(0)).alias("no_period"),
+        F.coalesce(F.sum(F.when(F.col("year").isNotNull(), F.col("without_id"))), F.lit(0)).alias("no_id"),
     )
 
 

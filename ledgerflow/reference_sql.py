@@ -20,6 +20,8 @@ from pathlib import Path
 PACKAGE = Path(__file__).resolve().parent
 
 NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# R, $ and white space; beyond ASCII every space separator, line separator and next line.
+NOISE = r"[R$\s\x0B\x1C-\x1F\x{85}\p{Z}]"
 RULE_1 = r"(?i)([0-9])T([0-9]{4})\.zip$"
 RULE_2 = r"(?i)^([0-9])-?trimestre\.zip$"
 RULE_3 = r"(?i)([0-9]{4})[_-]([0-9])[_-]?trimestre\.zip$"
@@ -30,7 +32,7 @@ SECOND_WEIGHTS = (6, 5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2)
 
 
 def _number_text(x: str) -> str:
-    return f"replace(regexp_replace({x}, '[R$\\s]', '', 'g'), ',', '.')"
+    return f"replace(regexp_replace({x}, '{NOISE}', '', 'g'), ',', '.')"
 
 
 def _parsed(x: str) -> str:
