@@ -81,9 +81,9 @@ def period_label(year: Column, quarter: Column) -> Column:
 
 
 def quarter_label(raw: Column) -> Column:
-    """``nT`` when the first character is 1-4, else the upper-cased text."""
-    first = F.substring(raw, 1, 1)
-    return F.when(first.isin("1", "2", "3", "4"), F.concat(first, F.lit("T"))).otherwise(F.upper(raw))
+    """``nT`` for the first digit 1-4 anywhere in the text; without one, the upper-cased text."""
+    first = F.regexp_extract(raw, "[1-4]", 0)
+    return F.when(first != "", F.concat(first, F.lit("T"))).otherwise(F.upper(raw))
 
 
 def quarter_of_label(label: Column) -> Column:

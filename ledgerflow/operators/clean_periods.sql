@@ -4,7 +4,7 @@ FROM (
   SELECT raw, year, label, CASE WHEN regexp_matches(label, '^[1-4]T$') THEN CAST(left(label, 1) AS INTEGER) END AS quarter
   FROM (
     SELECT DISTINCT split_part(l.member_name, '/', 1) AS raw, p.year,
-           CASE WHEN left(split_part(l.member_name, '/', 1), 1) IN ('1','2','3','4') THEN left(split_part(l.member_name, '/', 1), 1) || 'T'
+           CASE WHEN regexp_matches(split_part(l.member_name, '/', 1), '[1-4]') THEN regexp_extract(split_part(l.member_name, '/', 1), '[1-4]') || 'T'
                 ELSE upper(split_part(l.member_name, '/', 1)) END AS label
     FROM ledger_lines l LEFT JOIN ledger_line_periods p ON l.archive_path = p.archive_path
   )

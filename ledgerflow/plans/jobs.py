@@ -8,7 +8,6 @@ folder inside the session's checkpoint folder and return what they read back.
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +30,6 @@ from ledgerflow.sources.stage import scan_stage as stage_file
 from ledgerflow.tables import read_table
 
 SEARCH_TERM = reports.DEFAULT_TERM
-log = logging.getLogger(__name__)
 
 
 # Stage one: staged ledger lines to consolidated expense.
@@ -355,13 +353,9 @@ def pending_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_periods(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest three listed quarters; a shortfall is reported (``require_periods`` stops a run)."""
+    """The newest three listed quarters; stops with ``ShortfallError`` when fewer are listed."""
     periods = listing.latest_periods(listing.archive_catalog(_links(spark, folder)), n=3).select("year", "quarter", "url")
-    try:
-        listing.require_periods(periods, 3)
-    except listing.ShortfallError as exc:
-        log.error("latest periods: %s", exc)
-    return periods
+    return listing.require_periods(periods, 3)
 
 
 # Landed archives.

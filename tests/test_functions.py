@@ -70,9 +70,9 @@ def test_archive_paths_take_the_folder_year(spark):
 
 
 def test_quarter_labels(spark):
-    labels = one_column(spark, ["3t", "Q3", "x", "1T2021", "5T"], quarter_label)
-    assert labels == ["3T", "Q3", "X", "1T", "5T"]
-    assert one_column(spark, labels, quarter_of_label) == [3, None, None, 1, None]
+    labels = one_column(spark, ["3t", "Q3", "x", "1T2021", "5T", "2024-Q3"], quarter_label)
+    assert labels == ["3T", "3T", "X", "1T", "5T", "2T"]
+    assert one_column(spark, labels, quarter_of_label) == [3, 3, None, 1, None, 2]
 
 
 def test_display_formats(spark):
