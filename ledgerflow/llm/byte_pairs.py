@@ -76,6 +76,7 @@ class ChunkEncoder:
         # The same merges in a library that is several times faster on words it hasn't seen.
         self.plain = tiktoken.Encoding("plain", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.widths = np.array([len(name) for name in names])
+        self.written = [bytes(map(_BYTES.get, name)) if _BYTES.keys() >= set(name) else name.encode() for name in names]
         self.pieces: dict[bytes, bytes] = {}
         self.chunks: dict[bytes, list] = {}
 
@@ -137,6 +138,10 @@ class ChunkEncoder:
             done.append(self._whole(text) if plan is None else b"".join([part[1] for part in plan]))
         return done
 
+    def decode(self, ids: Iterable[int]) -> str:
+        """The text of ids, special tokens included; bytes that are no UTF-8 become replacement characters."""
+        return b"".join(map(self.written.__getitem__, ids)).decode("utf-8", "replace")
+
 
 @lru_cache(maxsize=2)
 def encoder(vocabulary: str) -> ChunkEncoder:
@@ -162,9 +167,12 @@ def decoded(encodings: DataFrame, vocabulary: str) -> DataFrame:
     """``doc_id, ids, text`` from ``doc_id, ids``; special tokens are part of the text."""
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = encoder(vocabulary).tokenizer
+        own = encoder(vocabulary)
         for batch in slices(batches, 256):
-            found = own.decode_batch(batch.column(1).to_pylist(), skip_special_tokens=False)
+            ids = batch.column(1)
+            ends = ids.value_lengths().to_numpy(zero_copy_only=False).cumsum().tolist()
+            values = ids.flatten().to_numpy()
+            found = [own.decode(values[a:b].tolist()) for a, b in zip([0, *ends[:-1]], ends, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.string())], names=["doc_id", "ids", "text"])
 
     return encodings.select("doc_id", "ids").mapInArrow(step, "doc_id long, ids array<int>, text string")
