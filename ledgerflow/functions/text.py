@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import re
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accented lower-case letters and the plain letters they fold to, position by position.
-ACCENTED = "áàâãäåéèêëíìîïóòôõöúùûüçñýÿ"
-PLAIN = "aaaaaaeeeeiiiiooooouuuucnyy"
-
 # Unicode combining diacritical marks, left behind by decomposed accents.
 COMBINING_MARKS = "[̀-ͯ]"
 
+# Lower-case letters that decompose into one letter and such marks, and that letter, position by position.
+_LETTERS = [(chr(code), unicodedata.normalize("NFD", chr(code))) for code in range(0xC0, 0x2000) if chr(code).lower() == chr(code)]
+_LETTERS = [(letter, parts[0]) for letter, parts in _LETTERS if re.fullmatch(f".{COMBINING_MARKS}+", parts)]
+ACCENTED = "".join(letter for letter, _ in _LETTERS)
+PLAIN = "".join(plain for _, plain in _LETTERS)
+
 # An escape character no search term uses, so '\' in a term stays literal.
 LIKE_ESCAPE = "\u0001"
 

@@ -18,7 +18,7 @@ from ledgerflow.functions.text import fold, strip_id_punctuation
 from ledgerflow.operators.matching import match_terms
 from ledgerflow.operators.reports import MAX_PAGE_SIZE, operator_details
 from ledgerflow.functions.periods import period_label
-from ledgerflow.operators.summaries import TOTAL
+from ledgerflow.operators.summaries import TOTAL, plain_mean
 
 LIST_ENDPOINT = "/api/operadoras"
 DETAIL_ENDPOINT = "/api/operadoras/{cnpj}"
@@ -210,11 +210,11 @@ def answer_statistics_requests(requests: DataFrame, operators: DataFrame, summar
     # Totals: matching operators, and summaries whose tax id is a matching operator's.
     n_ops = op_matches.groupBy("term_key").agg(F.count(F.lit(1)).alias("n_operators"))
     money = op_matches.join(summaries.select("tax_id", "total"), "tax_id", "inner").groupBy("term_key").agg(
-        F.sum("total").cast(TOTAL).alias("sum_total"), F.avg("total").cast("double").alias("mean_total")
+        F.sum("total").cast(TOTAL).alias("sum_total"), plain_mean(F.col("total")).alias("mean_total")
     )
     all_n = operators.agg(F.count(F.lit(1)).alias("n_operators")).withColumn("term_key", F.lit(""))
     all_money = summaries.agg(
-        F.sum("total").cast(TOTAL).alias("sum_total"), F.avg("total").cast("double").alias("mean_total")
+        F.sum("total").cast(TOTAL).alias("sum_total"), plain_mean(F.col("total")).alias("mean_total")
     ).withColumn("term_key", F.lit(""))
 
     # The search view: summaries with the operator's values preferred, kept when

@@ -17,6 +17,11 @@ def rounded_mean(total: Column, n: Column) -> Column:
     return F.round(F.try_divide(total.cast(TOTAL), n.cast("decimal(20,0)")), 2).cast(TOTAL)
 
 
+def plain_mean(money: Column) -> Column:
+    """The mean of decimals as a double; ``avg`` would round it to a few decimal places."""
+    return F.try_divide(F.sum(money).cast("double"), F.count(money))
+
+
 def enrich(validated: DataFrame, registry: DataFrame) -> DataFrame:
     """Attach registry id, category and state by ``clean_id = tax_id``; the row count is unchanged.
 

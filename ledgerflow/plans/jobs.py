@@ -253,31 +253,31 @@ def _requests(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "api_requests")
 
 
-def _published(spark: SparkSession, folder: str) -> stages.Published:
-    """The published tables the service reads, written once for this run."""
+def _published(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
+    """The published tables that an answer reads, written once for this run."""
     return stages.publish_from_lines(
-        spark, chain.ledger_lines(spark, folder), chain.registry(spark, folder), run_folder(spark, "published")
+        chain.ledger_lines(spark, folder), chain.registry(spark, folder), run_folder(spark, "published"), names
     )
 
 
 def answer_detail_requests(spark: SparkSession, folder: str) -> DataFrame:
-    tables = _published(spark, folder)
-    summaries_table = tables.summaries.withColumn("n_quarters", F.col("n_quarters").cast("bigint"))
-    return requests.answer_detail_requests(_requests(spark, folder), tables.operators, summaries_table, tables.expenses)
+    tables = _published(spark, folder, "operators", "expenses", "summaries")
+    summaries_table = tables["summaries"].withColumn("n_quarters", F.col("n_quarters").cast("bigint"))
+    return requests.answer_detail_requests(_requests(spark, folder), tables["operators"], summaries_table, tables["expenses"])
 
 
 def answer_history_requests(spark: SparkSession, folder: str) -> DataFrame:
-    tables = _published(spark, folder)
-    return requests.answer_history_requests(_requests(spark, folder), tables.operators, tables.expenses)
+    tables = _published(spark, folder, "operators", "expenses")
+    return requests.answer_history_requests(_requests(spark, folder), tables["operators"], tables["expenses"])
 
 
 def answer_list_requests(spark: SparkSession, folder: str) -> DataFrame:
-    return requests.answer_list_requests(_requests(spark, folder), _published(spark, folder).operators)
+    return requests.answer_list_requests(_requests(spark, folder), _published(spark, folder, "operators")["operators"])
 
 
 def answer_statistics_requests(spark: SparkSession, folder: str) -> DataFrame:
-    tables = _published(spark, folder)
-    return requests.answer_statistics_requests(_requests(spark, folder), tables.operators, tables.summaries)
+    tables = _published(spark, folder, "operators", "summaries")
+    return requests.answer_statistics_requests(_requests(spark, folder), tables["operators"], tables["summaries"])
 
 
 # Stage jobs that write their outputs under a fresh folder in the checkpoint folder.
@@ -307,14 +307,14 @@ def validate_enrich_aggregate(spark: SparkSession, folder: str) -> DataFrame:
     """Stage two: aggregates per exact name and state, exported as compressed CSV."""
     out = run_folder(spark, "stage-two")
     reg = chain.registry(spark, folder)
-    return stages.run_stage_two(spark, chain.consolidated(spark, folder), reg, out).aggregates
+    consolidated_rows = stages.written(chain.consolidated(spark, folder), f"{out}/consolidated")
+    return stages.run_stage_two(spark, consolidated_rows, reg, out).aggregates
 
 
 def _stage_three(spark: SparkSession, folder: str) -> stages.StageThree:
-    reg = chain.registry(spark, folder)
-    consolidated_rows = chain.consolidated(spark, folder)
-    aggregates = summaries.summarize_cumulative(chain.enriched(consolidated_rows, reg))
-    return stages.run_stage_three(spark, reg, consolidated_rows, aggregates, run_folder(spark, "stage-three"))
+    out = run_folder(spark, "stage-three")
+    consolidated_rows = stages.written(chain.consolidated(spark, folder), f"{out}/consolidated")
+    return stages.run_stage_three(chain.registry(spark, folder), consolidated_rows, out)
 
 
 def load_published_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -329,8 +329,7 @@ def load_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The three published tables' row counts, read back after a full-refresh write."""
-    result = _stage_three(spark, folder)
-    return published_counts(spark, f"{result.target}/tables")
+    return published_counts(_stage_three(spark, folder).tables)
 
 
 # Index pages and the archive catalog.

@@ -21,7 +21,11 @@ SELECT 'expenses', list_filter([
     CASE WHEN e.quarter NOT BETWEEN 1 AND 4 THEN 'quarter_range' END,
     CASE WHEN e.amount IS NULL THEN 'amount_null' END,
     CASE WHEN abs(e.amount) >= 10000000000000 THEN 'amount_range' END,
-    CASE WHEN NOT EXISTS (SELECT 1 FROM add_missing_operators o WHERE o.tax_id = e.tax_id) THEN 'orphan' END
+    CASE WHEN NOT EXISTS (
+        SELECT 1 FROM add_missing_operators o
+        WHERE o.tax_id = e.tax_id AND o.name IS NOT NULL AND length(o.name) <= 255 AND coalesce(length(o.registry_id), 0) <= 6
+          AND coalesce(length(o.category), 0) <= 100 AND coalesce(length(o.state), 0) <= 2
+      ) THEN 'orphan' END
   ], lambda x: x IS NOT NULL)
 FROM clean_expenses e
 UNION ALL

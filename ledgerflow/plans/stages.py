@@ -31,7 +31,7 @@ from ledgerflow.operators.registry import add_missing_operators, attach_tax_ids,
 from ledgerflow.operators.summaries import summarize_cumulative
 from ledgerflow.plans import chain
 from ledgerflow.sinks.export import export_csv
-from ledgerflow.sinks.publish import publish_tables, read_published
+from ledgerflow.sinks.publish import PUBLISH_ORDER, publish_tables
 
 log = logging.getLogger(__name__)
 
@@ -92,65 +92,65 @@ def run_stage_two(spark: SparkSession, consolidated: DataFrame, registry: DataFr
 
 @dataclass
 class StageThree:
-    target: str
+    tables: dict[str, DataFrame]
     report: DataFrame
     summary: DataFrame
 
 
-def build_tables(registry: DataFrame, consolidated: DataFrame, aggregates: DataFrame) -> dict[str, DataFrame]:
-    """Flagged rows of the three tables (``accepted`` and ``reasons`` added)."""
+def written(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` written under ``path`` and read back, so that later steps don't compute them again."""
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def check_tables(
+    registry: DataFrame, consolidated: DataFrame, target: str, names: tuple[str, ...] = PUBLISH_ORDER
+) -> dict[str, DataFrame]:
+    """Rows of the tables ``names`` with ``accepted`` and ``reasons``, each written once under ``target``.
+
+    An expense needs an accepted operator: a rejected one won't be in the published table.
+    """
     upserted = upsert_operators(None, clean_operators(registry))
     expenses = clean_expenses(consolidated)
-    operators = add_missing_operators(upserted, expenses).drop("is_stub")
-    summaries = merge_summaries(None, as_summary_rows(attach_tax_ids(aggregates, upserted)))
-    return {
-        "operators": enforce_contract(operators, operator_rules()),
-        "expenses": enforce_contract(expenses, expense_rules(), parents=operators),
-        "summaries": enforce_contract(summaries, summary_rules()),
-    }
-
-
-def run_stage_three(
-    spark: SparkSession, registry: DataFrame, consolidated: DataFrame, aggregates: DataFrame, target: str
-) -> StageThree:
-    """Publish the accepted rows of the three tables by full refresh; keep rejects with reasons."""
-    flagged = build_tables(registry, consolidated, aggregates)
-    accepted = {n: df.filter("accepted").drop("accepted", "reasons") for n, df in flagged.items()}
-    publish_tables(accepted, f"{target}/tables")
-    for name, df in flagged.items():
-        df.filter(~F.col("accepted")).write.mode("overwrite").parquet(f"{target}/rejects/{name}")
-    written = {n: read_published(spark, f"{target}/tables", n) for n in flagged}
-    rejects = {n: spark.read.parquet(f"{target}/rejects/{n}") for n in flagged}
-    report = load_report({n: (written[n], rejects[n]) for n in flagged})
-    parts = []
-    for n in flagged:
-        w = written[n].agg(F.count(F.lit(1)).alias("accepted"))
-        r = rejects[n].agg(F.count(F.lit(1)).alias("rejected"))
-        parts.append(w.crossJoin(r).select(F.lit(n).alias("table_name"), "accepted", "rejected"))
-    summary = parts[0]
-    for p in parts[1:]:
-        summary = summary.unionByName(p)
-    return StageThree(target, report, summary)
+    operators = enforce_contract(add_missing_operators(upserted, expenses).drop("is_stub"), operator_rules())
+    checked = {"operators": written(operators, f"{target}/checked/operators")}
+    if "expenses" in names:
+        flagged = enforce_contract(expenses, expense_rules(), parents=checked["operators"].filter("accepted"))
+        checked["expenses"] = written(flagged, f"{target}/checked/expenses")
+    if "summaries" in names:
+        aggregates = summarize_cumulative(chain.enriched(consolidated, registry))
+        summaries = merge_summaries(None, as_summary_rows(attach_tax_ids(aggregates, upserted)))
+        checked["summaries"] = written(enforce_contract(summaries, summary_rules()), f"{target}/checked/summaries")
+    return checked
 
 
-@dataclass
-class Published:
-    operators: DataFrame
-    expenses: DataFrame
-    summaries: DataFrame
+def _accepted(checked: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    return {name: rows.filter("accepted").drop("accepted", "reasons") for name, rows in checked.items()}
 
 
-def publish_from_lines(spark: SparkSession, lines: DataFrame, registry: DataFrame, target: str) -> Published:
-    """Consolidate once, then publish the accepted rows of the three tables and read them back.
+def run_stage_three(registry: DataFrame, consolidated: DataFrame, target: str) -> StageThree:
+    """Publish the accepted rows of the three tables by full refresh; report rejects with reasons.
 
-    The consolidated rows are written first, so the ledger lines are scanned
-    and aggregated a single time for all three tables.
+    A second run with the same ``target`` replaces all that the first left there.
     """
-    consolidated_path = f"{target}/consolidated"
-    chain.consolidate_staged_lines(lines, registry).write.mode("overwrite").parquet(consolidated_path)
-    consolidated = spark.read.parquet(consolidated_path)
-    aggregates = summarize_cumulative(chain.enriched(consolidated, registry))
-    flagged = build_tables(registry, consolidated, aggregates)
-    accepted = {n: df.filter("accepted").drop("accepted", "reasons") for n, df in flagged.items()}
-    publish_tables(accepted, f"{target}/tables")
-    return Published(*(read_published(spark, f"{target}/tables", n) for n in ("operators", "expenses", "summaries")))
+    checked = check_tables(registry, consolidated, target)
+    published = publish_tables(_accepted(checked), f"{target}/tables")
+    rejects = {name: rows.filter(~F.col("accepted")) for name, rows in checked.items()}
+    report = load_report({name: (published[name], rejects[name]) for name in checked})
+    parts = []
+    for name in checked:
+        accepted = published[name].agg(F.count(F.lit(1)).alias("accepted"))
+        rejected = rejects[name].agg(F.count(F.lit(1)).alias("rejected"))
+        parts.append(accepted.crossJoin(rejected).select(F.lit(name).alias("table_name"), "accepted", "rejected"))
+    summary = parts[0]
+    for part in parts[1:]:
+        summary = summary.unionByName(part)
+    return StageThree(published, report, summary)
+
+
+def publish_from_lines(
+    lines: DataFrame, registry: DataFrame, target: str, names: tuple[str, ...] = PUBLISH_ORDER
+) -> dict[str, DataFrame]:
+    """Consolidate once, then publish the accepted rows of the tables ``names`` (operators always)."""
+    consolidated = written(chain.consolidate_staged_lines(lines, registry), f"{target}/consolidated")
+    return publish_tables(_accepted(check_tables(registry, consolidated, target, names)), f"{target}/tables")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import unicodedata
 from decimal import Decimal
 
 from hypothesis import given, settings
@@ -13,7 +14,7 @@ from ledgerflow.functions.amounts import amount_unparsed, parse_amount
 from ledgerflow.functions.display import brl_currency, compact_amount, mask_tax_id
 from ledgerflow.functions.periods import period_from_name, period_from_path, quarter_label, quarter_of_label
 from ledgerflow.functions.tax_ids import FIRST_CHECK_WEIGHTS, SECOND_CHECK_WEIGHTS, is_valid_tax_id
-from ledgerflow.functions.text import contains_pattern
+from ledgerflow.functions.text import contains_pattern, fold
 
 
 def one_column(spark, values, expr, dtype="string"):
@@ -96,3 +97,9 @@ def test_random_ids_round_trip_through_masking(spark):
     ids = [check_digits("".join(rng.choice("0123456789") for _ in range(12))) for _ in range(20)]
     masked = one_column(spark, ids, mask_tax_id)
     assert one_column(spark, masked, is_valid_tax_id) == one_column(spark, ids, is_valid_tax_id)
+
+
+def test_all_accents_fold_in_both_forms(spark):
+    words = ["Škoda", "ẽ", "ŐŰ", "ế", "Ação", "ø"]
+    both = words + [unicodedata.normalize("NFD", word) for word in words]
+    assert one_column(spark, both, fold) == 2 * ["skoda", "e", "ou", "e", "acao", "ø"]
