@@ -74,6 +74,14 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+def run_hashes(hashes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """One hash per run of ``size`` words, for the runs that begin at ``starts``."""
+    total = np.full(len(starts), size, np.uint64)
+    for k in range(size):
+        total += hashes[starts + k] * _POWERS[k]
+    return mixed(total)
+
+
 def shingle_hashes(hashes: np.ndarray) -> np.ndarray:
     """One hash per run of five words, in order; fewer words make one run, none make none."""
     n = len(hashes)

@@ -1,6 +1,7 @@
 """Repeated lines across documents, found by an exact set-similarity join.
 
-A line's tokens are the distinct hashes of its runs of five words. Two lines match when the Jaccard
+A line's tokens are the distinct hashes of its runs of five words; a line of one to four words is one
+token. Two lines match when the Jaccard
 similarity of their token sets is at least ``minimum`` per cent. Tokens are ordered from rare to
 frequent, and only a prefix of that order is indexed: sets that are similar enough must share a token
 within their prefixes. Lengths, positions and parities discard most of what shares one, and the full token sets
@@ -19,10 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import SHINGLE_WORDS, WordHashes, mixed, shingle_hashes, slices, stored, texts
+from ledgerflow.llm.common import SHINGLE_WORDS, WordHashes, mixed, run_hashes, shingle_hashes, slices, stored, texts
 from ledgerflow.llm.components import components
 
-MINIMUM = 80
+MINIMUM = 75
 FREQUENT_TOKENS = 1 << 18
 _COUNT_AT_ONCE = 1 << 22
 _SLOT_BITS = 22
@@ -30,20 +31,26 @@ LEADER_TURNS = 3
 
 
 def _line_tokens(batch: pa.RecordBatch, memo: WordHashes) -> tuple[np.ndarray, ...]:
-    """Document row and line number of every line of five words or more, and all tokens with their line."""
+    """Document row and line number of every line that has words, and all tokens with their line."""
     words, counts, rows, numbers = [], [], [], []
     for row, text in enumerate(texts(batch)):
         for number, line in enumerate(text.lower().split(b"\n")):
             found = line.split()
-            if len(found) >= SHINGLE_WORDS:
+            if found:
                 words += found
                 counts.append(len(found))
                 rows.append(row)
                 numbers.append(number)
-    owner = np.repeat(np.arange(len(counts)), counts)
-    tokens = shingle_hashes(memo.of(words))
-    inside = owner[: len(tokens)] == owner[len(owner) - len(tokens) :]
-    return np.array(rows, np.int64), np.array(numbers, np.int32), tokens[inside], owner[: len(tokens)][inside]
+    hashes, sizes = memo.of(words), np.array(counts, np.int64)
+    starts, tokens, owners = np.cumsum(sizes) - sizes, [], []
+    for size in range(1, SHINGLE_WORDS + 1):  # lines of one length below five words are hashed at once
+        chosen = np.flatnonzero(sizes == size if size < SHINGLE_WORDS else sizes >= size)
+        runs = sizes[chosen] - size + 1
+        owner = np.repeat(chosen, runs)
+        at = np.arange(len(owner)) - np.repeat(np.cumsum(runs) - runs, runs) + starts[owner]
+        tokens.append(run_hashes(hashes, at, size))
+        owners.append(owner)
+    return np.array(rows, np.int64), np.array(numbers, np.int32), np.concatenate(tokens), np.concatenate(owners)
 
 
 def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,8 +102,10 @@ def _prefixes(ranks: np.ndarray, minimum: int):
             lines = mixed(lines + sizes.astype(np.uint64)).view(np.int64)
             bits = np.uint64(1) << (tokens & np.uint64(63))
             parity = np.bitwise_xor.reduceat(bits, starts).view(np.int64) if len(rows) else lines
-            kept = sizes - (sizes * minimum + 99) // 100 + 1
-            for k, line in enumerate(lines.tolist()):  # a line's copies need no index of their own
+            # A single token only matches its copies, and these share the line's identity.
+            kept = np.where(sizes > 1, sizes - (sizes * minimum + 99) // 100 + 1, 0)
+            indexed = np.flatnonzero(kept)
+            for k, line in zip(indexed.tolist(), lines[indexed].tolist(), strict=True):  # a line's copies need no index of their own
                 if line in seen:
                     kept[k] = 0
                 elif len(seen) < 1 << 20:
@@ -146,8 +155,8 @@ def _confirmed(pairs: DataFrame, lines: DataFrame, documents: DataFrame, minimum
 def repeated_lines(documents: DataFrame, minimum: int = MINIMUM) -> DataFrame:
     """``doc_id, line_no`` (from 0) of every line that matches an earlier one, directly or over others.
 
-    Takes ``doc_id`` (long, unique) and ``text``. Lines under five words never match; a null or empty
-    text has no lines that could.
+    Takes ``doc_id`` (long, unique) and ``text``. Lines of one to four words match their copies, up to case
+    and white space; blank lines never match.
     """
     documents = documents.select("doc_id", "text")
     step = _prefixes(_rarity(documents), minimum)
