@@ -1,11 +1,10 @@
 """Repeated lines across documents, found by an exact set-similarity join.
 
 A line's tokens are the distinct hashes of its runs of five words; a line of one to four words is one
-token. Two lines match when the Jaccard
-similarity of their token sets is at least ``minimum`` per cent. Tokens are ordered from rare to
-frequent, and only a prefix of that order is indexed: sets that are similar enough must share a token
-within their prefixes. Lengths, positions and parities discard most of what shares one, and the full token sets
-decide. Matching lines form groups, and the first line of a group, by document and line number, stays.
+token. Two lines match when the Jaccard similarity of their token sets is at least ``minimum`` per cent.
+Tokens are ordered from rare to frequent, and only a prefix of that order is indexed: sets that are similar
+enough must share a token within their prefixes. Lengths, positions and parities discard most of what shares
+one, and the full token sets decide. Matching lines form groups, and the first line of a group, by document and line number, stays.
 
 Frequent tokens are counted over all lines; the 262,144 most frequent set the order, which moves hot
 passages out of the prefixes. Any order that all lines share gives the same matches.
@@ -163,12 +162,14 @@ def repeated_lines(documents: DataFrame, minimum: int = MINIMUM) -> DataFrame:
     lines = stored(documents.mapInArrow(step, "doc_id long, line_no int, line long, size int, parity long, prefix array<long>"), "lines")
     rows = lines.select("line", "size", "parity", F.posexplode("prefix").alias("place", "token"))
     shared = rows.groupBy("token").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high")
+    shared = stored(shared.select("token"), "shared-tokens")  # frees the disk of counting before the join
     rows = stored(rows.join(shared, "token", "left_semi"), "line-tokens")
 
     # Lines that share a token are compared with two of them, drawn anew each time, which joins most
-    # groups of copies; what then is still apart is compared with all lines of the other groups.
-    links, tested, groups = None, None, None
-    for turn in range(LEADER_TURNS + 1):
+    # groups of copies; what then is still apart is compared with all lines of the other groups. A draw
+    # without a new pair says nothing about the lines not drawn, so that comparison follows at once.
+    links, tested, groups, turn = None, None, None, 0
+    while turn <= LEADER_TURNS:
         grouped = rows if groups is None else rows.join(groups, F.col("line") == F.col("node"), "left")
         component = F.col("line") if groups is None else F.coalesce("component", "line")
         grouped = grouped.select("token", "line", "size", "parity", "place", component.alias("component")).distinct()
@@ -183,7 +184,9 @@ def repeated_lines(documents: DataFrame, minimum: int = MINIMUM) -> DataFrame:
         pairs = _possible(pairs, minimum).select(F.greatest("line", "line_b").alias("a"), F.least("line", "line_b").alias("b")).distinct()
         pairs = stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "line-pairs")
         if pairs.isEmpty():
-            break
+            turn = LEADER_TURNS if turn < LEADER_TURNS else turn + 1
+            continue
+        turn += 1
         found = stored(_confirmed(pairs, lines, documents, minimum), "line-links")
         tested = pairs if tested is None else tested.unionByName(pairs)
         links = found if links is None else links.unionByName(found)
