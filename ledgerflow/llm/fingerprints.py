@@ -31,10 +31,15 @@ def _terms(text: Column) -> Column:
 def lexicon(documents: DataFrame, rarest: float = RAREST, most_frequent: float = MOST_FREQUENT) -> DataFrame:
     """``term, hash, subsets``: terms in the frequency band, and as a bit mask the subsets that hold them.
 
-    Its size is bounded by the mean number of distinct terms of a document divided by ``rarest``.
+    Copies of a text count once, or a large group of them would push its own terms out of the band. The
+    size is bounded by the mean number of distinct terms of a text divided by ``rarest``.
     """
-    total = documents.count()
-    counts = documents.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").count()
+    whole = F.xxhash64("text").alias("whole")
+    distinct = stored(documents.groupBy(whole).agg(F.min("doc_id").alias("first"), F.count("*").alias("n")), "distinct-texts")
+    total = distinct.count()
+    copied = distinct.where("n > 1").select("whole", "first")
+    once = documents.select("doc_id", "text", whole).join(copied, "whole", "left").where("first is null or doc_id = first")
+    counts = once.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").count()
     kept = counts.where((F.col("count") >= rarest * total) & (F.col("count") <= max(1.0, most_frequent * total)))
     held = [F.when(F.pmod(F.xxhash64("term", F.lit(k)), F.lit(DENSITIES[k // SUBSETS])) == 0, 1 << k).otherwise(0) for k in range(CELLS)]
     mask = held[0]
