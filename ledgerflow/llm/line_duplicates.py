@@ -151,6 +151,12 @@ def _confirmed(pairs: DataFrame, lines: DataFrame, documents: DataFrame, minimum
     return both.where(100 * common >= minimum * (F.size("tokens_a") + F.size("tokens_b") - common)).select("a", "b")
 
 
+def prefixed_lines(documents: DataFrame, minimum: int) -> DataFrame:
+    """``doc_id, line_no, line, size, parity, prefix`` of every line with words, for a join on the prefixes' tokens."""
+    step = _prefixes(_rarity(documents), minimum)
+    return stored(documents.mapInArrow(step, "doc_id long, line_no int, line long, size int, parity long, prefix array<long>"), "lines")
+
+
 def repeated_lines(documents: DataFrame, minimum: int = MINIMUM) -> DataFrame:
     """``doc_id, line_no`` (from 0) of every line that matches an earlier one, directly or over others.
 
@@ -158,8 +164,7 @@ def repeated_lines(documents: DataFrame, minimum: int = MINIMUM) -> DataFrame:
     and white space; blank lines never match.
     """
     documents = documents.select("doc_id", "text")
-    step = _prefixes(_rarity(documents), minimum)
-    lines = stored(documents.mapInArrow(step, "doc_id long, line_no int, line long, size int, parity long, prefix array<long>"), "lines")
+    lines = prefixed_lines(documents, minimum)
     rows = lines.select("line", "size", "parity", F.posexplode("prefix").alias("place", "token"))
     shared = rows.groupBy("token").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high")
     shared = stored(shared.select("token"), "shared-tokens")  # frees the disk of counting before the join
@@ -181,7 +186,7 @@ def repeated_lines(documents: DataFrame, minimum: int = MINIMUM) -> DataFrame:
         if turn == LEADER_TURNS:
             leaders = grouped.join(leaders, "token", "left_semi")
         pairs = grouped.join(leaders.toDF("token", "line_b", "size_b", "parity_b", "place_b", "component_b"), "token").where("component <> component_b")
-        pairs = _possible(pairs, minimum).select(F.greatest("line", "line_b").alias("a"), F.least("line", "line_b").alias("b")).distinct()
+        pairs = possible(pairs, minimum).select(F.greatest("line", "line_b").alias("a"), F.least("line", "line_b").alias("b")).distinct()
         pairs = stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "line-pairs")
         if pairs.isEmpty():
             turn = LEADER_TURNS if turn < LEADER_TURNS else turn + 1
@@ -200,7 +205,7 @@ def repeated_lines(documents: DataFrame, minimum: int = MINIMUM) -> DataFrame:
     return grouped.join(first, "group").where(F.struct("doc_id", "line_no") != F.col("first")).select("doc_id", "line_no")
 
 
-def _possible(pairs: DataFrame, minimum: int) -> DataFrame:
+def possible(pairs: DataFrame, minimum: int) -> DataFrame:
     """Filters by length, position and parity that no pair of similar lines fails at its first shared token.
 
     From that token on, enough tokens must be left to match. And of 64 parities of token counts, no more

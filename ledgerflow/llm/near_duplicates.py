@@ -6,9 +6,9 @@ functions gives two signature values, the smallest and the largest hash of the s
 of 0.75 share none of the 32 bands with a probability of five in a million.
 
 Equal sets collapse to one representative first. Within a band, every set is compared with one
-leader, not with all others, so the work grows with the rows of a band and not with their square. What
-these comparisons leave in different groups although a band holds both is compared again with leaders
-drawn at random per band.
+leader, not with all others, which joins most groups. What this leaves in different groups although a band
+holds both is compared with leaders drawn anew over several turns, and what is still apart then by an exact
+join on the rarest shingles of each set.
 """
 
 from __future__ import annotations
@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.common import WordHashes, mixed, overlap, shingle_set, slices, stored, texts
 from ledgerflow.llm.components import components
+from ledgerflow.llm.line_duplicates import possible, prefixed_lines
 
 PERMUTATIONS = 64
 BAND_VALUES = 4
 BANDS = 2 * PERMUTATIONS // BAND_VALUES
+LEADER_TURNS = 3
 _MULTIPLIERS = mixed(np.arange(1, PERMUTATIONS + 1, dtype=np.uint64)) | np.uint64(1)
 _BAND_FACTORS = mixed(np.arange(101, 101 + 2 * PERMUTATIONS, dtype=np.uint64)) | np.uint64(1)
 
@@ -94,6 +96,28 @@ def _close_sizes(minimum: int):
     return 100 * F.least("n", "leader.n") >= minimum * F.greatest("n", "leader.n")
 
 
+def _grouped(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """The documents of every band with the component they are in so far."""
+    return rows.join(found, F.col("doc_id") == F.col("node"), "left").select("band", "doc_id", "n", F.coalesce("component", "doc_id").alias("component"))
+
+
+def _apart(grouped: DataFrame, documents: DataFrame, minimum: int) -> DataFrame:
+    """Pairs ``a, b`` that may match, of documents in different components whose bands hold several.
+
+    Each text is one line here. Similar sets share a token of their prefixes, so no match is left out.
+    """
+    several = grouped.groupBy("band").agg(F.min("component").alias("c0"), F.max("component").alias("c1")).where("c0 <> c1").select("band")
+    rest = stored(grouped.join(several, "band", "left_semi").select("doc_id", "component").distinct(), "apart")
+    lines = documents.join(rest, "doc_id", "left_semi").select("doc_id", F.translate("text", "\n", " ").alias("text"))
+    lines = prefixed_lines(stored(lines, "apart-texts"), minimum).join(rest, "doc_id")
+    rows = lines.select("doc_id", "component", "size", "parity", F.posexplode("prefix").alias("place", "token"))
+    shared = rows.groupBy("token").agg(F.min("component").alias("c0"), F.max("component").alias("c1")).where("c0 <> c1").select("token")
+    rows = stored(rows.join(stored(shared, "shared-tokens"), "token", "left_semi"), "apart-tokens")
+    others = rows.select("token", *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "component", "size", "parity", "place")])
+    pairs = rows.join(others, "token").where("doc_id > doc_id_b and component <> component_b")
+    return possible(pairs, minimum).select(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b")).distinct()
+
+
 def near_duplicates(documents: DataFrame, minimum: int = 75) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of at least ``minimum`` per cent.
 
@@ -123,19 +147,25 @@ def near_duplicates(documents: DataFrame, minimum: int = 75) -> DataFrame:
     links = stored(_confirmed(pairs, documents, minimum), "links")
     found = stored(components(links), "components")
 
-    drawn = F.xxhash64("band", "doc_id")
-    grouped = rows.drop("leader").join(found, F.col("doc_id") == F.col("node"), "left").select(
-        "band", "doc_id", "n", F.coalesce("component", "doc_id").alias("component")
-    )
-    entry = F.struct(drawn.alias("draw"), "doc_id", "n", "component")
-    leaders = grouped.groupBy("band").agg(
-        F.min(entry).alias("low"), F.max(entry).alias("high"), F.min("component").alias("c0"), F.max("component").alias("c1")
-    )
-    leaders = leaders.where("c0 <> c1").select("band", F.explode(F.array("low", "high")).alias("leader"))
-    more = grouped.join(leaders, "band").where((F.col("component") != F.col("leader.component")) & _close_sizes(minimum))
-    more = more.select(F.greatest("doc_id", "leader.doc_id").alias("a"), F.least("doc_id", "leader.doc_id").alias("b")).distinct()
-    more = stored(more.join(pairs, ["a", "b"], "left_anti"), "candidates")
-    more_links = stored(_confirmed(more, documents, minimum), "links")
+    for turn in range(LEADER_TURNS):
+        grouped = _grouped(rows, found)
+        entry = F.struct(F.xxhash64("band", "doc_id", F.lit(turn)).alias("draw"), "doc_id", "n", "component")
+        leaders = grouped.groupBy("band").agg(
+            F.min(entry).alias("low"), F.max(entry).alias("high"), F.min("component").alias("c0"), F.max("component").alias("c1")
+        )
+        leaders = leaders.where("c0 <> c1").select("band", F.explode(F.array("low", "high")).alias("leader"))
+        more = grouped.join(leaders, "band").where((F.col("component") != F.col("leader.component")) & _close_sizes(minimum))
+        more = more.select(F.greatest("doc_id", "leader.doc_id").alias("a"), F.least("doc_id", "leader.doc_id").alias("b")).distinct()
+        more = stored(more.join(pairs, ["a", "b"], "left_anti"), "candidates")
+        more_links = stored(_confirmed(more, documents, minimum), "links")
+        pairs = pairs.unionByName(more)
+        if more_links.isEmpty():
+            break
+        links = links.unionByName(more_links)
+        found = stored(components(links), "components")
+
+    more = _apart(_grouped(rows, found), documents, minimum)
+    more_links = stored(_confirmed(stored(more.join(pairs, ["a", "b"], "left_anti"), "candidates"), documents, minimum), "links")
     if not more_links.isEmpty():
         found = stored(components(links.unionByName(more_links)), "components")
     result = members.join(found, F.col("first") == F.col("node"), "left")
