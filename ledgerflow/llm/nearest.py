@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by inner product, over balanced posting lists.
 
 Vectors are clustered around centroids, and each centroid has a posting list. Vectors near the border of
-several clusters are copied to each of them. A search finds the centroids near a query over a graph that
-every task holds in memory, and reads the lists whose centroid isn't much farther than the nearest one.
+several clusters are copied to each of them, found over a graph of centroids that every task holds in
+memory. A search compares a query with all centroids and reads every list whose centroid isn't much farther
+than the nearest one; where vectors have no clusters, these are nearly all lists.
 Long lists are split into blocks of about a thousand vectors, and so are the queries that read a list, so
 no task depends on the size of a cluster.
 
@@ -28,6 +29,7 @@ COPIES = 4
 COPY_RATIO = 1.03
 READ_RATIO = 1.35
 BLOCK = 1024
+ROWS_AT_ONCE = 4096
 
 
 @dataclass
@@ -65,6 +67,12 @@ class CentroidGraph:
         distance = np.take_along_axis(distance, order, axis=1)[:, :n] + (rows * rows).sum(axis=1, keepdims=True)
         return beam[:, :n], np.sqrt(np.maximum(distance, 0))
 
+    def ranked(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each row all centroids, nearest first, and their distances."""
+        distance = (self.centroids**2).sum(axis=1) - 2 * rows @ self.centroids.T + (rows * rows).sum(axis=1, keepdims=True)
+        order = np.argsort(distance, axis=1, kind="stable")
+        return order, np.sqrt(np.maximum(np.take_along_axis(distance, order, axis=1), 0))
+
 
 def _kmeans(rows: np.ndarray, k: int) -> np.ndarray:
     centres = rows[np.random.default_rng(7).choice(len(rows), k, replace=False)]
@@ -103,7 +111,7 @@ def _lists(graph: CentroidGraph, query: bool, sizes: np.ndarray | None = None, l
         for batch in slices(batches, 256):
             rows = np.array(batch.column(1).to_pylist(), float)
             if query:
-                lists, distance = graph.near(np.hstack([rows, np.zeros((len(rows), 1))]), BEAM)
+                lists, distance = graph.ranked(np.hstack([rows, np.zeros((len(rows), 1))]))
                 # Distances to the stored vectors' sphere, which a query of another length is not on.
                 ahead = np.cumsum(sizes[lists], axis=1) - sizes[lists]
                 taken = (distance <= READ_RATIO * distance[:, :1]) | (ahead < least)
@@ -112,8 +120,10 @@ def _lists(graph: CentroidGraph, query: bool, sizes: np.ndarray | None = None, l
                 taken = distance <= COPY_RATIO * distance[:, :1]
                 taken[:, 0] = True
             row, column = np.nonzero(taken)
-            at = pa.array(row)
-            yield pa.RecordBatch.from_arrays([pa.array(lists[row, column].astype(np.int32)), batch.column(0).take(at), batch.column(1).take(at)], names=["list", "id", "v"])
+            own = lists[row, column].astype(np.int32)
+            for k in range(0, len(row), ROWS_AT_ONCE):
+                at = pa.array(row[k : k + ROWS_AT_ONCE])
+                yield pa.RecordBatch.from_arrays([pa.array(own[k : k + ROWS_AT_ONCE]), batch.column(0).take(at), batch.column(1).take(at)], names=["list", "id", "v"])
 
     return step
 
