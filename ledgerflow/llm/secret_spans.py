@@ -40,15 +40,19 @@ IDENTIFIERS = b" ".join(
 
 
 class Novelty:
-    """Marginal compressed bytes of a string after its surroundings, per byte of the string."""
+    """Marginal compressed bytes of a string after its surroundings without its copies, per byte of the string."""
 
     def __init__(self) -> None:
         words = zstandard.ZstdCompressionDict(IDENTIFIERS, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self.compress = zstandard.ZstdCompressor(level=9, dict_data=words, write_content_size=False).compress
 
     def of(self, text: bytes, start: int, end: int) -> float:
-        around = text[max(0, start - WINDOW) : start] + text[end : end + WINDOW]
-        return (len(self.compress(around + text[start:end])) - len(self.compress(around))) / (end - start)
+        own = text[start:end]
+        # A copy nearby would foretell the string, however random it is; copies may reach over the edges.
+        before = text[max(0, start - WINDOW - len(own)) : start].replace(own, b"")[-WINDOW:]
+        after = text[end : end + WINDOW + len(own)].replace(own, b"")[:WINDOW]
+        around = before + after
+        return (len(self.compress(around + own)) - len(self.compress(around))) / len(own)
 
 
 def spans(text: bytes, novelty: Novelty) -> list[tuple[int, int, int]]:
