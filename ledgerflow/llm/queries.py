@@ -19,7 +19,10 @@ from ledgerflow.llm import (
     nearest,
     packing,
     page_text,
+    ranked_tokens,
     secret_spans,
+    source_divergence,
+    whitening,
 )
 
 
@@ -109,3 +112,27 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors to every twentieth one, searched among all."""
     vectors = _table(spark, folder, "embeddings")
     return nearest.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def ranked_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids by the rank vocabulary, and of the bytes decoded from them."""
+    ranks = ranked_tokens.rank_text()
+    found = ranked_tokens.decoded(ranked_tokens.encoded(_table(spark, folder, "documents"), ranks), ranks)
+    return found.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("bytes", 256).alias("decoded_sha256"),
+    )
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's place on the four main components, in standard deviations; the deviation is null beyond a long."""
+    vectors = _table(spark, folder, "embeddings")
+    found = whitening.whitened(vectors, whitening.fit(vectors))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def source_word_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that set each source apart."""
+    return source_divergence.divergence(_table(spark, folder, "documents"))
