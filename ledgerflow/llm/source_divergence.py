@@ -33,33 +33,29 @@ _LETTERS = bytes(b if b >= 0x80 else ord(chr(b).lower()) if chr(b).isalpha() els
 
 
 def term_runs(documents: DataFrame) -> DataFrame:
-    """``lang, term, source, count, docs``: postings of one block of documents after another, each in term order."""
+    """``lang, term, source, count, docs``: postings of one block of documents after another, each source in term order."""
 
     def run(block: dict[tuple[str, str], tuple[Counter, Counter]]) -> Iterator[pa.RecordBatch]:
-        for lang in sorted({lang for lang, _ in block}):
-            sources = [source for other, source in block if other == lang]
-            postings = sorted((term, source) for source in sources for term in block[lang, source][0])
-            for start in range(0, len(postings), 1 << 16):
-                part = postings[start : start + (1 << 16)]
-                columns = [
-                    pa.array([lang] * len(part), pa.string()),
-                    pa.array([term for term, _ in part], pa.binary()),
-                    pa.array([source for _, source in part], pa.string()),
-                    pa.array([block[lang, source][0][term] for term, source in part], pa.int64()),
-                    pa.array([block[lang, source][1][term] for term, source in part], pa.int64()),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, names=["lang", "term", "source", "count", "docs"])
+        for key in sorted(block):
+            docs, more = block[key]
+            count = [n + more[term] if term in more else n for term, n in docs.items()] if more else docs.values()
+            columns = {"term": pa.array(docs, pa.binary()), "count": pa.array(count, pa.int64()), "docs": pa.array(docs.values(), pa.int64())}
+            for batch in pa.table(columns).sort_by("term").to_batches(max_chunksize=1 << 16):
+                lang, source = (pa.repeat(pa.scalar(name, pa.string()), batch.num_rows) for name in key)
+                yield pa.RecordBatch.from_arrays([lang, batch[0], source, batch[1], batch[2]], names=["lang", "term", "source", "count", "docs"])
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Per language and source: documents with a term, and its occurrences beyond the first in a document.
         block: dict[tuple[str, str], tuple[Counter, Counter]] = defaultdict(lambda: (Counter(), Counter()))
         for batch in slices(batches, 256):
             keys = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)
             for key, text in zip(keys, texts(batch), strict=True):
-                terms = text.translate(_LETTERS).split()
-                occurrences, docs = block[key]
-                occurrences.update(terms)
-                docs.update(set(terms))
-            if sum(len(occurrences) for occurrences, _ in block.values()) > POSTINGS_IN_MEMORY:
+                terms = Counter(text.translate(_LETTERS).split())
+                docs, more = block[key]
+                docs.update(iter(terms))
+                if len(terms) < terms.total():
+                    more.update({term: n - 1 for term, n in terms.items() if n > 1})
+            if sum(len(docs) for docs, _ in block.values()) > POSTINGS_IN_MEMORY:
                 yield from run(block)
                 block.clear()
         yield from run(block)
