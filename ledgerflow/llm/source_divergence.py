@@ -33,16 +33,20 @@ _LETTERS = bytes(b if b >= 0x80 else ord(chr(b).lower()) if chr(b).isalpha() els
 
 
 def term_runs(documents: DataFrame) -> DataFrame:
-    """``lang, term, source, count, docs``: postings of one block of documents after another, each source in term order."""
+    """``lang, term, source, count, docs``: postings of one block of documents after another, each in term order."""
 
     def run(block: dict[tuple[str, str], tuple[Counter, Counter]]) -> Iterator[pa.RecordBatch]:
-        for key in sorted(block):
-            docs, more = block[key]
-            count = [n + more[term] if term in more else n for term, n in docs.items()] if more else docs.values()
-            columns = {"term": pa.array(docs, pa.binary()), "count": pa.array(count, pa.int64()), "docs": pa.array(docs.values(), pa.int64())}
-            for batch in pa.table(columns).sort_by("term").to_batches(max_chunksize=1 << 16):
-                lang, source = (pa.repeat(pa.scalar(name, pa.string()), batch.num_rows) for name in key)
-                yield pa.RecordBatch.from_arrays([lang, batch[0], source, batch[1], batch[2]], names=["lang", "term", "source", "count", "docs"])
+        for lang in sorted({lang for lang, _ in block}):
+            parts = []
+            for source in sorted(source for other, source in block if other == lang):
+                docs, more = block[lang, source]
+                count = [n + more[term] if term in more else n for term, n in docs.items()] if more else docs.values()
+                columns = [pa.repeat(pa.scalar(name, pa.string()), len(docs)) for name in (lang, source)]
+                columns += [pa.array(docs, pa.binary()), pa.array(count, pa.int64()), pa.array(docs.values(), pa.int64())]
+                parts.append(pa.table(columns, names=["lang", "source", "term", "count", "docs"]))
+            rows = pa.concat_tables(parts)
+            order = pc.sort_indices(rows.select(["term"]), [("term", "ascending")])
+            yield from rows.take(order).select(["lang", "term", "source", "count", "docs"]).to_batches(max_chunksize=1 << 16)
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Per language and source: documents with a term, and its occurrences beyond the first in a document.
