@@ -373,7 +373,7 @@ def scan_delimited(spark: SparkSession, folder: str) -> DataFrame:
     """Raw text fields of every delimited member; dropped long lines are counted per member."""
     work = run_folder(spark, "delimited")
     members = landed.staged_members(spark, folder, work=work)
-    records = archives.delimited_records(members, archives.profile_files(members))
+    records = archives.delimited_records(members)
     records.write.mode("overwrite").parquet(f"{work}/records")
     stored = spark.read.parquet(f"{work}/records")
     archives.dropped_long_lines(stored).write.mode("overwrite").parquet(f"{work}/dropped_long_lines")
@@ -381,7 +381,8 @@ def scan_delimited(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    return workbooks.scan_workbooks(landed.staged_members(spark, folder))
+    """Raw text fields of every workbook member; the table of back-filled archives holds most of them."""
+    return workbooks.scan_workbooks(workbooks.read_workbooks(landed.staged_members(spark, folder)))
 
 
 def resolve_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -392,7 +393,7 @@ def resolve_columns(spark: SparkSession, folder: str) -> DataFrame:
 def normalize_generic(spark: SparkSession, folder: str) -> DataFrame:
     work = run_folder(spark, "generic")
     parts = landed.landed(landed.staged_members(spark, folder, work=work), work)
-    return landed.landed_expense_lines(parts)[1]
+    return landed.landed_expense_lines(parts)[1].drop("archive_path")
 
 
 def ingest_landed_archives(spark: SparkSession, folder: str) -> DataFrame:

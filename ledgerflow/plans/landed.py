@@ -16,21 +16,22 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.periods import period_from_path
 from ledgerflow.functions.tax_ids import digits_only
 from ledgerflow.operators.consolidate import TOTAL, consolidate_by_entity
-from ledgerflow.operators.layouts import normalize_generic, normalize_landed_ledger, pivot_records, resolve_columns
+from ledgerflow.operators.layouts import layout_places, normalize_generic, normalize_landed_ledger, picked_fields, resolve_columns
 from ledgerflow.operators.normalize import normalize_ledger
 from ledgerflow.operators.registry import registry_lookup
 from ledgerflow.plans import chain
 from ledgerflow.session import run_folder
 from ledgerflow.sources.archives import (
-    delimited_records,
+    delimited_members,
     expand_archives,
     profile_files,
     scan_archives,
-    scan_delimited,
+    split_records,
     stage_members,
+    unquote,
 )
 from ledgerflow.sources.listing import archive_catalog, latest_periods, listing_links, require_periods
-from ledgerflow.sources.workbooks import scan_workbooks, workbook_profiles
+from ledgerflow.sources.workbooks import SHEET_SCHEMA, read_workbooks, sheet_records, workbook_profiles
 from ledgerflow.tables import read_table
 
 
@@ -48,33 +49,52 @@ def distinct_archives(archives: DataFrame) -> DataFrame:
 
 @dataclass
 class Landed:
+    """What a staged members table holds; ``records`` have the texts of an expense line and the archive's period."""
+
     members: DataFrame
+    workbooks: DataFrame
     manifest: DataFrame
-    profiles: DataFrame
-    records: DataFrame
-    fields: DataFrame
     layouts: DataFrame
-    periods: DataFrame
+    records: DataFrame
 
 
-def landed(members: DataFrame, work: str | None = None) -> Landed:
-    """All derived frames of a staged members table.
+def landed(members: DataFrame, work: str) -> Landed:
+    """All derived frames of a staged members table. Workbooks are parsed once, into ``work``."""
+    read_workbooks(members).write.mode("overwrite").parquet(f"{work}/workbooks")
+    workbooks = members.sparkSession.read.schema(SHEET_SCHEMA).parquet(f"{work}/workbooks")
+    headers = profile_files(delimited_members(members)).select("archive_id", "member", "columns")
+    # Layout and period are worked out once per piece, not per line.
+    kept = ("archive_id", "archive_path", "member", "member_no", "period", "at")
+    known = {"period": period_from_path(F.col("archive_path")), "at": layout_places(F.col("columns"))}
+    lines = split_records(delimited_members(members).withColumns(known), *kept)
+    texts = picked_fields(lines.filter(F.col("n_fields") <= F.size("columns")), unquote)
+    records = texts.unionByName(picked_fields(sheet_records(workbooks.withColumns(known), *kept)))
+    return Landed(
+        members,
+        workbooks,
+        scan_archives(members),
+        resolve_columns(headers.unionByName(workbook_profiles(workbooks))),
+        records.withColumns({"year": F.col("period.year"), "quarter": F.col("period.quarter")}).drop("period"),
+    )
 
-    With ``work``, the member profiles (the Python-sniffed part) are written
-    there once and read back, so later scans do not sniff again.
-    """
-    manifest = scan_archives(members)
-    profiles = profile_files(members)
-    if work is not None:
-        profiles.write.mode("overwrite").parquet(f"{work}/profiles")
-        profiles = members.sparkSession.read.parquet(f"{work}/profiles")
-    records = delimited_records(members, profiles)
-    books = scan_workbooks(members)
-    fields = scan_delimited(records).unionByName(books)
-    header_columns = profiles.filter(~F.lower("member").endswith(".xlsx")).select("archive_id", "member", "columns").unionByName(workbook_profiles(books))
-    layouts = resolve_columns(header_columns)
-    periods = manifest.filter(F.col("year").isNotNull()).select("archive_id", "year", "quarter").distinct()
-    return Landed(members, manifest, profiles, records, fields, layouts, periods)
+
+def problems(parts: Landed) -> DataFrame:
+    """``archive_id, archive_path, member, problem, detail``: what of the landed archives gives no lines, and why."""
+    def rows(frame: DataFrame, problem: str, detail: str) -> DataFrame:
+        return frame.select("archive_id", "archive_path", "member", F.lit(problem).alias("problem"), F.col(detail).alias("detail"))
+
+    unread = parts.manifest.filter("error is not null")
+    paths = parts.manifest.select("archive_id", "archive_path").distinct()
+    headers = F.concat_ws(", ", "id_col", "name_col", "value_col")
+    unplaced = parts.layouts.filter("layout = 'none'").join(paths, "archive_id").withColumn("found", headers)
+    undated = parts.manifest.filter("error is null and year is null").withColumn("found", F.lit(None).cast("string"))
+    return (
+        rows(unread.filter("member is null"), "unreadable archive", "error")
+        .unionByName(rows(unread.filter("member is not null"), "unreadable member", "error"))
+        .unionByName(rows(parts.workbooks.filter("error is not null"), "unreadable workbook", "error"))
+        .unionByName(rows(unplaced, "no usable layout", "found"))
+        .unionByName(rows(undated, "no period", "found"))
+    )
 
 
 def staged_members(spark: SparkSession, folder: str, dedupe: bool = False, work: str | None = None) -> DataFrame:
@@ -87,8 +107,7 @@ def staged_members(spark: SparkSession, folder: str, dedupe: bool = False, work:
 
 def landed_expense_lines(parts: Landed) -> tuple[DataFrame, DataFrame]:
     """(ledger-layout lines, generic-layout lines) of the landed members."""
-    records = pivot_records(parts.fields, parts.layouts)
-    return normalize_landed_ledger(records, parts.periods), normalize_generic(records, parts.periods)
+    return normalize_landed_ledger(parts.records), normalize_generic(parts.records)
 
 
 def consolidate_landed(ledger_lines: DataFrame, generic_lines: DataFrame, registry: DataFrame) -> DataFrame:
@@ -112,7 +131,7 @@ def ingest_landed_archives(spark: SparkSession, folder: str, n_periods: int | No
     if n_periods is not None:
         catalog = archive_catalog(listing_links(read_table(spark, folder, "listing_pages")))
         wanted = require_periods(latest_periods(catalog, n_periods), n_periods).select("year", "quarter")
-        parts.periods = parts.periods.join(wanted, ["year", "quarter"], "left_semi")
+        parts.records = parts.records.join(wanted, ["year", "quarter"], "left_semi")
     ledger_lines, generic_lines = landed_expense_lines(parts)
     return consolidate_landed(ledger_lines, generic_lines, chain.registry(spark, folder))
 
@@ -133,11 +152,10 @@ def union_sources(spark: SparkSession, folder: str) -> DataFrame:
     )
     work = run_folder(spark, "union")
     parts = landed(staged_members(spark, folder, work=work), work)
-    paths = parts.manifest.select("archive_id", "archive_path").distinct()
     ledger_lines, generic_lines = landed_expense_lines(parts)
     landed_rows = ledger_lines.withColumn("source", F.lit("landed_ledger")).unionByName(
         generic_lines.withColumn("source", F.lit("landed_generic"))
-    ).join(paths, "archive_id", "inner")
+    )
     return staged.unionByName(
         landed_rows.select(
             "source",

@@ -39,8 +39,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and written tables.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    When neither is set, a folder under the session's warehouse is used and
-    registered as the checkpoint folder, so later stages agree on it.
+    When neither is set, a local session uses a folder under its warehouse and
+    registers it as the checkpoint folder, so later stages agree on it; on a
+    cluster, where that folder need not be shared, this is an error.
     """
     found = spark.conf.get("spark.checkpoint.dir", None)
     if not found:
@@ -48,6 +49,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
             found = spark.sparkContext.getCheckpointDir()
         except Exception:
             found = None
+    if not found and not spark.conf.get("spark.master", "local").startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not found:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         found = warehouse.rstrip("/") + "/ledgerflow-checkpoints"
