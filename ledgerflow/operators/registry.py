@@ -63,14 +63,11 @@ def upsert_operators(current: DataFrame | None, incoming: DataFrame) -> DataFram
     ``seq`` order: the name comes from the last row; registry id, category and
     state each from the last row where that column is not null.
     """
-    inc = incoming.select(
-        F.struct(F.lit(1).alias("source"), F.col("seq").cast("bigint").alias("seq")).alias("_order"), *OPERATOR_COLUMNS
-    )
+    inc = incoming.select(F.struct(F.lit(1).alias("source"), F.col("seq")).alias("_order"), *OPERATOR_COLUMNS)
     rows = inc
     if current is not None:
-        cur = current.select(
-            F.struct(F.lit(0).alias("source"), F.lit(0).cast("bigint").alias("seq")).alias("_order"), *OPERATOR_COLUMNS
-        )
+        first = F.lit(None).cast(incoming.schema["seq"].dataType)
+        cur = current.select(F.struct(F.lit(0).alias("source"), first.alias("seq")).alias("_order"), *OPERATOR_COLUMNS)
         rows = cur.unionByName(inc)
 
     def last_non_null(c: str):

@@ -19,7 +19,7 @@ from ledgerflow.operators.normalize import ledger_archive_totals
 from ledgerflow.operators.normalize import normalize_ledger as ledger_expense_lines
 from ledgerflow.operators.normalize import normalize_registry as registry_projection
 from ledgerflow.operators.normalize import with_archive_period
-from ledgerflow.plans import chain, landed, stages
+from ledgerflow.plans import chain, history, landed, stages
 from ledgerflow.sources import archives, listing, workbooks
 from ledgerflow.sources import registry as registry_source
 from ledgerflow.session import run_folder
@@ -139,6 +139,19 @@ def upsert_operators(spark: SparkSession, folder: str) -> DataFrame:
     return chain.operators(spark, folder)
 
 
+def refresh_operators_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The operators table from all fetched registry files.
+
+    The records, in the shape of the stored registry, and the skipped files are written beside it: lookups and
+    enrichment can read the former in place of the registry.
+    """
+    out = run_folder(spark, "registry-files")
+    staged = stages.written(registry_source.read_registry_files(read_table(spark, folder, "registry_files")), f"{out}/pieces")
+    stages.written(registry_source.skipped_files(staged), f"{out}/skipped")
+    records = stages.written(registry_source.registry_records(staged), f"{out}/records")
+    return stages.written(registry.upsert_operators(None, registry.clean_operators(records)), f"{out}/operators")
+
+
 def add_missing_operators(spark: SparkSession, folder: str) -> DataFrame:
     return chain.operators_with_stubs(spark, folder)
 
@@ -381,8 +394,11 @@ def scan_delimited(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw text fields of every workbook member; the table of back-filled archives holds most of them."""
-    return workbooks.scan_workbooks(workbooks.read_workbooks(landed.staged_members(spark, folder)))
+    """Raw text fields of every workbook member among the landed and the back-filled archives."""
+    tables = [read_table(spark, folder, name) for name in ("ledger_archives", "workbook_archives")]
+    work = run_folder(spark, "workbooks")
+    members = archives.stage_members(archives.expand_archives(tables[0].unionByName(tables[1])), f"{work}/members")
+    return workbooks.scan_workbooks(stages.written(workbooks.read_workbooks(members), f"{work}/sheets"))
 
 
 def resolve_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -400,6 +416,16 @@ def ingest_landed_archives(spark: SparkSession, folder: str) -> DataFrame:
     return landed.ingest_landed_archives(spark, folder)
 
 
+def refresh_expense_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole expense history from staged lines and all landed and back-filled archives, also published as tables.
+
+    A standing store makes later runs read new archives only (``history.refresh``); this report starts a fresh one.
+    """
+    tables = [read_table(spark, folder, name) for name in ("ledger_archives", "workbook_archives")]
+    store = run_folder(spark, "history")
+    return history.refresh(chain.ledger_lines(spark, folder), tables, chain.registry(spark, folder), store)[0]
+
+
 def union_sources(spark: SparkSession, folder: str) -> DataFrame:
     return landed.union_sources(spark, folder)
 

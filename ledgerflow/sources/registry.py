@@ -1,12 +1,48 @@
-"""Reading the operator registry: a stored table, or the published semicolon-separated file."""
+"""Reading the operator registry: a stored table, the published semicolon-separated file, or fetched files.
+
+Fetched files drift: each has its own encoding, delimiter, column order and header names. Their records come
+out in the shape of the stored table, ordered over all files, so everything that reads the registry reads them.
+"""
 
 from __future__ import annotations
 
+import io
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ledgerflow.operators.layouts import alias_places
+from ledgerflow.sources.archives import CHUNK_BYTES, PIECE_FIELDS, pieces, split_records, unquote
+
+# The executor-side helpers travel with the tasks, so workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 REGISTRY_FIELDS = ("registro_operadora", "cnpj", "razao_social", "modalidade", "uf")
 
+# The names that fetched files give each field; the first that a header has counts.
+FIELD_ALIASES = {
+    "registro_operadora": ("registro_ans", "reg_ans", "cd_operadora", "cd_ans", "registro", "num_registro_ans", "registro_operadora"),
+    "cnpj": ("cnpj", "nu_cnpj", "cd_cnpj", "num_cnpj", "cnpj_operadora"),
+    "razao_social": ("razao_social", "nm_razao_social", "nome_fantasia"),
+    "modalidade": ("modalidade", "nm_modalidade", "tp_modalidade"),
+    "uf": ("uf", "sg_uf", "estado", "sigla_uf"),
+}
+NEEDED = ("registro_operadora", "cnpj", "razao_social")
+
+FILE_SCHEMA = T.StructType(
+    [
+        T.StructField("file_id", T.LongType()),
+        T.StructField("file_url", T.StringType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        *PIECE_FIELDS,
+    ]
+)
+
 
 def scan_registry(registry: DataFrame) -> DataFrame:
     """Registry rows as stored (no trimming), ``seq`` = line number, which orders the file."""
@@ -33,3 +69,38 @@ def scan_registry_file(spark: SparkSession, path: str, sep: str = ";", encoding:
         F.monotonically_increasing_id().alias("row"),
     )
     return renamed.withColumn("seq", seq)
+
+
+def _file_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for *file, content in zip(*(batch[name] for name in ("file_id", "file_url", "fetched_at", "content"))):
+            for piece in pieces(io.BytesIO(content), CHUNK_BYTES):
+                yield pd.DataFrame([(*file, *piece)], columns=FILE_SCHEMA.fieldNames())
+
+
+def read_registry_files(files: DataFrame) -> DataFrame:
+    """Fetched files (``file_id, file_url, fetched_at, content``) in line-aligned pieces, with ``at``, their fields' places."""
+    staged = files.select("file_id", "file_url", "fetched_at", "content").mapInPandas(_file_pieces, FILE_SCHEMA)
+    return staged.withColumn("at", alias_places(F.col("columns"), FIELD_ALIASES))
+
+
+def registry_records(staged: DataFrame) -> DataFrame:
+    """Records of all fetched files in the shape of the stored registry table.
+
+    ``line_no`` orders them by fetching time, file and line. Files without a registry id, tax id or name column
+    give no records; a missing category or state is null, and so is a field that a short line lacks. Lines with
+    more fields than the header are left out.
+    """
+    usable = staged.filter(" and ".join(f"at.{field} is not null" for field in NEEDED))
+    lines = split_records(usable, "file_id", "fetched_at", "at").filter(F.col("n_fields") <= F.size("columns"))
+    return lines.select(
+        *[unquote(F.get("fields", F.col(f"at.{field}") - 1)).alias(field) for field in REGISTRY_FIELDS],
+        F.struct("fetched_at", "file_id", "line_no").alias("line_no"),
+    )
+
+
+def skipped_files(staged: DataFrame) -> DataFrame:
+    """``file_id, file_url, missing``: the files that give no records, with the fields that their header lacks."""
+    missing = F.array_compact(F.array(*[F.when(F.col(f"at.{field}").isNull(), F.lit(field)) for field in NEEDED]))
+    found = staged.filter("chunk_no = 0").select("file_id", "file_url", F.when(F.col("delimiter").isNull(), F.array(*map(F.lit, NEEDED))).otherwise(missing).alias("missing"))
+    return found.filter(F.size("missing") > 0)
