@@ -9,7 +9,7 @@ delta) and lags the deltas.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.periods import period_label
@@ -101,3 +101,27 @@ def growth_history(deltas: DataFrame) -> DataFrame:
         "previous_delta",
         F.round(_growth(), 2).cast(DELTA).alias("growth_pct"),
     )
+
+
+def expense_volatility(expenses: DataFrame, operators: DataFrame) -> DataFrame:
+    """Per operator the mean, standard deviation and variation of its quarterly expense.
+
+    A quarter's expense is its year-to-date total less that of the quarter before in the same year; where that one
+    is missing, the quarter has none. Zero and negative expenses count. A single quarter has no deviation.
+    """
+    def total(quarter: int) -> Column:
+        return F.sum(F.when(F.col("quarter") == quarter, F.col("amount"))).alias(f"q{quarter}")
+
+    years = expenses.groupBy("tax_id", "year").agg(*map(total, (1, 2, 3, 4)))
+    spent = F.array("q1", *[F.col(f"q{k}") - F.col(f"q{k - 1}") for k in (2, 3, 4)])
+    quarters = years.select("tax_id", F.explode(F.array_compact(spent).cast(f"array<{DELTA}>")).alias("expense"))
+    found = quarters.groupBy("tax_id").agg(
+        F.count("*").alias("n_quarters"),
+        F.sum("expense").cast("double").alias("total"),
+        F.when(F.count("*") > 1, F.stddev_samp(F.col("expense").cast("double"))).alias("stddev"),
+    )
+    mean = F.col("total") / F.col("n_quarters")
+    variation = F.when(F.col("n_quarters") > 1, F.when(F.col("total") > 0, F.col("stddev") / mean * 100).otherwise(0.0))
+    return found.join(operators.select("tax_id", "name", "state"), "tax_id", "left").select(
+        "tax_id", "name", "state", "n_quarters", mean.alias("mean"), "stddev", variation.alias("variation")
+    )

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import analytics, cleaning, growth, quality, registry, reports, requests, summaries
+from ledgerflow.operators import analytics, cleaning, growth, quality, registry, reports, requests, restatements, summaries
 from ledgerflow.operators.consolidate import consolidate as sum_lines
 from ledgerflow.operators.consolidate import resolve_entities as resolve
 from ledgerflow.operators.normalize import ledger_archive_totals
@@ -213,6 +213,18 @@ def above_period_mean_count(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.above_period_mean_count(analytics.above_period_mean(chain.expenses(spark, folder)))
 
 
+def expense_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    return growth.expense_volatility(chain.expenses(spark, folder), chain.operators(spark, folder))
+
+
+def restated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return restatements.restated_lines(read_table(spark, folder, "ledger_lines"))
+
+
+def double_counted_expenses(spark: SparkSession, folder: str) -> DataFrame:
+    return restatements.double_counted_expenses(chain.ledger_lines(spark, folder), restated_lines(spark, folder))
+
+
 # Search-service views.
 
 
@@ -324,6 +336,13 @@ def validate_enrich_aggregate(spark: SparkSession, folder: str) -> DataFrame:
     return stages.run_stage_two(spark, consolidated_rows, reg, out).aggregates
 
 
+def load_summaries_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage two's aggregates file loaded back as the summaries table, with each group's tax id."""
+    out = run_folder(spark, "summaries-file")
+    path = csv_export(chain.aggregates(spark, folder), f"{out}/aggregates_csv")
+    return stages.load_summaries_file(spark, path, chain.operators(spark, folder), out)
+
+
 def _stage_three(spark: SparkSession, folder: str) -> stages.StageThree:
     out = run_folder(spark, "stage-three")
     consolidated_rows = stages.written(chain.consolidated(spark, folder), f"{out}/consolidated")

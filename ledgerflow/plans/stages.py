@@ -32,6 +32,7 @@ from ledgerflow.operators.summaries import summarize_cumulative
 from ledgerflow.plans import chain
 from ledgerflow.sinks.export import export_csv
 from ledgerflow.sinks.publish import PUBLISH_ORDER, publish_tables
+from ledgerflow.sources.stage import scan_summaries_file
 
 log = logging.getLogger(__name__)
 
@@ -154,3 +155,15 @@ def publish_from_lines(
     """Consolidate once, then publish the accepted rows of the tables ``names`` (operators always)."""
     consolidated = written(chain.consolidate_staged_lines(lines, registry), f"{target}/consolidated")
     return publish_tables(_accepted(check_tables(registry, consolidated, target, names)), f"{target}/tables")
+
+
+def load_summaries_file(spark: SparkSession, path: str, operators: DataFrame, target: str) -> DataFrame:
+    """Load an aggregates hand-off file as the summaries table under ``target``, in place of the earlier one.
+
+    Each group's tax id is recovered from ``operators``. Rejected lines are kept under ``target`` with their reasons.
+    """
+    lines = written(scan_summaries_file(spark, path), f"{target}/summary_lines")
+    rejected = written(lines.filter(F.size("reasons") > 0), f"{target}/rejected_summaries")
+    accepted = lines.filter(F.size("reasons") == 0).drop("reasons", "line")
+    log.info("summaries file: rejected %s lines", rejected.count())
+    return written(as_summary_rows(attach_tax_ids(accepted, operators)), f"{target}/summaries")
