@@ -94,6 +94,30 @@ def _term_key(busca: Column) -> Column:
     return F.coalesce(busca, F.lit(""))
 
 
+def _list_term_key(busca: Column) -> Column:
+    """The search term; one that only asks for up to fourteen characters lists every operator, as the empty term does."""
+    return F.when(F.translate(busca, "%", "").rlike("^_{0,14}$"), "").otherwise(_term_key(busca))
+
+
+def ranked_matches(matches: DataFrame, work: str) -> DataFrame:
+    """Add ``_rank``, each match's place among its term's by folded name, then tax id.
+
+    Matches are dealt over tasks by ranges of that order, and written under ``work`` with the number of their range.
+    A rank is the place within the range plus the matches of earlier ranges, so a term that matches every operator
+    is no single task's work.
+    """
+    order = ["term_key", "_folded", "tax_id"]
+    dealt = matches.withColumn("_folded", fold(F.col("name"))).repartitionByRange(*order)
+    dealt.withColumn("_range", F.spark_partition_id()).write.parquet(f"{work}/ranges")
+    ranges = matches.sparkSession.read.parquet(f"{work}/ranges")
+    counts = ranges.groupBy("term_key", "_range").agg(F.count("*").alias("_n"))
+    earlier = Window.partitionBy("term_key").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("term_key", "_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_range", "term_key").orderBy("_folded", "tax_id"))
+    ranked = ranges.withColumn("_place", place).join(starts, ["term_key", "_range"])
+    return ranked.withColumn("_rank", F.col("_before") + F.col("_place")).drop("_folded", "_range", "_before", "_place")
+
+
 def operator_term_matches(terms: DataFrame, operators: DataFrame) -> DataFrame:
     """(term_key, tax_id) for operators whose name contains the term, or whose tax id contains
     the term with '.', '/', '-' removed (when something remains). The empty term matches all."""
@@ -112,18 +136,18 @@ def operator_term_matches(terms: DataFrame, operators: DataFrame) -> DataFrame:
     )
 
 
-def answer_list_requests(requests: DataFrame, operators: DataFrame) -> DataFrame:
+def answer_list_requests(requests: DataFrame, operators: DataFrame, work: str) -> DataFrame:
     """Each list request with its page of matching operators (ordered by folded name, then tax id).
 
     Invalid paging gives one row with ``valid`` false; a valid request whose
-    page is empty gives one row with null operator columns.
+    page is empty gives one row with null operator columns. Ranks are worked out under ``work``.
     """
     reqs = _of_endpoint(requests, LIST_ENDPOINT)
     page, page_ok = _int_param(F.col("page"), DEFAULT_PAGE)
     limit, limit_ok = _int_param(F.col("limit"), DEFAULT_LIMIT)
     reqs = reqs.select(
         "request_id",
-        _term_key(F.col("busca")).alias("term_key"),
+        _list_term_key(F.col("busca")).alias("term_key"),
         page.alias("_page"),
         limit.alias("_limit"),
         (page_ok & limit_ok & (page >= 1) & limit.between(1, MAX_PAGE_SIZE)).alias("valid"),
@@ -135,10 +159,8 @@ def answer_list_requests(requests: DataFrame, operators: DataFrame) -> DataFrame
     matches = operator_term_matches(terms, operators).join(
         operators.select("tax_id", "name", "state"), "tax_id", "inner"
     )
-    # Ranks are per term over that term's matches only.
-    w = Window.partitionBy("term_key").orderBy(fold(F.col("name")), F.col("tax_id"))
-    ranked = matches.withColumn("_rank", F.row_number().over(w))
-    counts = matches.groupBy("term_key").agg(F.count(F.lit(1)).alias("total_items"))
+    ranked = ranked_matches(matches, work)
+    counts = ranked.groupBy("term_key").agg(F.count(F.lit(1)).alias("total_items"))
 
     paged = valid.join(counts, "term_key", "left").withColumn(
         "total_items", F.coalesce(F.col("total_items"), F.lit(0).cast("bigint"))

@@ -8,6 +8,7 @@ folder inside the session's checkpoint folder and return what they read back.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from ledgerflow.operators.normalize import ledger_archive_totals
 from ledgerflow.operators.normalize import normalize_ledger as ledger_expense_lines
 from ledgerflow.operators.normalize import normalize_registry as registry_projection
 from ledgerflow.operators.normalize import with_archive_period
-from ledgerflow.plans import chain, history, landed, stages
+from ledgerflow.plans import chain, history, landed, releases, stages
 from ledgerflow.sources import archives, listing, workbooks
 from ledgerflow.sources import registry as registry_source
 from ledgerflow.session import run_folder
@@ -30,6 +31,8 @@ from ledgerflow.sources.stage import scan_stage as stage_file
 from ledgerflow.tables import read_table
 
 SEARCH_TERM = reports.DEFAULT_TERM
+# Lines staged before this time make up the release that later ones are compared with.
+RELEASED_AT = datetime(2024, 7, 1, tzinfo=timezone.utc)
 
 
 # Stage one: staged ledger lines to consolidated expense.
@@ -297,7 +300,8 @@ def answer_history_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def answer_list_requests(spark: SparkSession, folder: str) -> DataFrame:
-    return requests.answer_list_requests(_requests(spark, folder), _published(spark, folder, "operators")["operators"])
+    operators = _published(spark, folder, "operators")["operators"]
+    return requests.answer_list_requests(_requests(spark, folder), operators, run_folder(spark, "pages"))
 
 
 def answer_statistics_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -364,6 +368,14 @@ def publish_tables(spark: SparkSession, folder: str) -> DataFrame:
     return published_counts(_stage_three(spark, folder).tables)
 
 
+def release_changes(spark: SparkSession, folder: str, as_of: datetime = RELEASED_AT) -> DataFrame:
+    """Publish the tables as of ``as_of`` and then of all lines, and list the expenses that the second release changed."""
+    root, registry_rows = run_folder(spark, "releases"), chain.registry(spark, folder)
+    lines = read_table(spark, folder, "ledger_lines").select(*chain.LEDGER_COLUMNS, "ingested_at")
+    before = releases.publish_release(lines.filter(F.col("ingested_at") < F.lit(as_of)), registry_rows, root)
+    return releases.release_changes(before, releases.publish_release(lines, registry_rows, root))
+
+
 # Index pages and the archive catalog.
 
 

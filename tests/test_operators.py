@@ -6,6 +6,7 @@ Company names, tax ids and requests below are made up for the test.
 from __future__ import annotations
 
 import fnmatch
+import tempfile
 import unicodedata
 from decimal import Decimal
 
@@ -125,7 +126,7 @@ def test_list_requests(spark, operators):
         "request_id long, endpoint string, busca string, page string, limit string",
     )
     got = {}
-    for r in answer_list_requests(reqs, operators).collect():
+    for r in answer_list_requests(reqs, operators, tempfile.mkdtemp(prefix="run-", dir="/tmp")).collect():
         got.setdefault(r["request_id"], []).append(r)
     assert [x["name"] for x in sorted(got[1], key=lambda x: x["position"])] == ["ALFA SAÚDE S.A.", "GAMA VIDA SAUDE"]
     assert got[1][0]["total_items"] == 3 and got[1][0]["total_pages"] == 2
