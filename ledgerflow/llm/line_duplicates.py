@@ -1,12 +1,19 @@
 """Repeated lines across documents, found by an exact set-similarity join.
 
 A line's tokens are the distinct hashes of its runs of five words; a line of one to four words is one
-token. Two lines match when the Jaccard similarity of their token sets is at least ``minimum`` per cent.
+token. Two lines match when the Jaccard similarity of their token sets is at least ``minimum`` per cent, and
+of two matching lines the later one, by document and line number, is removed. A line that matches no earlier
+one stays, whatever matches it later.
+
 Tokens are ordered from rare to frequent, and only a prefix of that order is indexed: sets that are similar
-enough must share a token within their prefixes. Lengths, positions and parities discard most of what shares
-one, and the full token sets decide. Matching lines form groups, and the first line of a group, by document and line number, stays.
+enough must share a token within their prefixes. Equal lines are indexed once, at their first place. Lengths,
+positions and parities discard most of what shares a token, and the full token sets decide.
+
+A line needs one earlier match only. So each line is first compared with the earliest line and with the one just
+before it among those that share a token, which settles most repeats at a cost in proportion to the index. Only
+lines still without a match then meet all earlier lines that share a token.
 
-Frequent tokens are counted over all lines; the 262,144 most frequent set the order, which moves hot
+Frequent tokens are counted over all lines; at most 262,144 of them set the order, which moves hot
 passages out of the prefixes. Any order that all lines share gives the same matches.
 """
 
@@ -16,17 +23,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.common import SHINGLE_WORDS, WordHashes, mixed, run_hashes, shingle_hashes, slices, stored, texts
-from ledgerflow.llm.components import components
 
 MINIMUM = 75
 FREQUENT_TOKENS = 1 << 18
 _COUNT_AT_ONCE = 1 << 22
 _SLOT_BITS = 22
-LEADER_TURNS = 3
 
 
 def _line_tokens(batch: pa.RecordBatch, memo: WordHashes) -> tuple[np.ndarray, ...]:
@@ -75,7 +80,11 @@ def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _rarity(documents: DataFrame) -> np.ndarray:
     """Order of magnitude of a token's count, by the leading bits of the token; 0 is rare."""
     counts = documents.mapInArrow(_frequent, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "token").limit(FREQUENT_TOKENS).toPandas()
+    counts = stored(counts.withColumn("level", F.floor(F.log2("n"))), "token-counts")
+    levels = dict(counts.groupBy("level").count().collect())
+    room = np.cumsum([levels[level] for level in sorted(levels, reverse=True)]) <= FREQUENT_TOKENS
+    least = min([level for level, fits in zip(sorted(levels, reverse=True), room, strict=True) if fits], default=64)
+    top = counts.where(F.col("level") >= least).select("token", "n").toPandas()
     ranks = np.zeros(1 << _SLOT_BITS, np.uint8)
     slots = top["token"].to_numpy(np.int64).view(np.uint64) >> np.uint64(64 - _SLOT_BITS)
     np.maximum.at(ranks, slots, np.log2(top["n"].to_numpy(float)).astype(np.uint8) if len(top) else np.empty(0, np.uint8))
@@ -141,14 +150,15 @@ def _token_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _confirmed(pairs: DataFrame, lines: DataFrame, documents: DataFrame, minimum: int) -> DataFrame:
-    """The pairs ``a, b`` of lines whose full token sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    place = lines.join(wanted, "line").groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("at"))
-    place = place.groupBy(F.col("at.doc_id").alias("doc_id")).agg(F.collect_list(F.struct("line", "at.line_no")).alias("wanted"))
-    sets = stored(documents.join(place, "doc_id").select("doc_id", "text", "wanted").mapInArrow(_token_sets, "line long, tokens array<long>"), "line-sets")
-    both = pairs.join(sets.toDF("a", "tokens_a"), "a").join(sets.toDF("b", "tokens_b"), "b")
-    common = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    return both.where(100 * common >= minimum * (F.size("tokens_a") + F.size("tokens_b") - common)).select("a", "b")
+    """``line``: the later lines of the pairs ``line, earlier`` whose full token sets are similar enough."""
+    wanted = pairs.select("line").unionByName(pairs.select(F.col("earlier").alias("line"))).distinct()
+    place = lines.join(wanted, "line").groupBy(F.col("first.doc_id").alias("doc_id"))
+    place = place.agg(F.collect_list(F.struct("line", "first.line_no")).alias("wanted"))
+    sets = documents.join(place, "doc_id").select("doc_id", "text", "wanted").mapInArrow(_token_sets, "line long, tokens array<long>")
+    sets = stored(sets, "line-sets")
+    both = pairs.join(sets.toDF("line", "tokens"), "line").join(sets.toDF("earlier", "tokens_b"), "earlier")
+    common = F.size(F.array_intersect("tokens", "tokens_b"))
+    return both.where(100 * common >= minimum * (F.size("tokens") + F.size("tokens_b") - common)).select("line").distinct()
 
 
 def prefixed_lines(documents: DataFrame, minimum: int) -> DataFrame:
@@ -158,51 +168,40 @@ def prefixed_lines(documents: DataFrame, minimum: int) -> DataFrame:
 
 
 def repeated_lines(documents: DataFrame, minimum: int = MINIMUM) -> DataFrame:
-    """``doc_id, line_no`` (from 0) of every line that matches an earlier one, directly or over others.
+    """``doc_id, line_no`` (from 0) of every line that matches an earlier one.
 
     Takes ``doc_id`` (long, unique) and ``text``. Lines of one to four words match their copies, up to case
     and white space; blank lines never match.
     """
     documents = documents.select("doc_id", "text")
-    lines = prefixed_lines(documents, minimum)
-    rows = lines.select("line", "size", "parity", F.posexplode("prefix").alias("place", "token"))
-    shared = rows.groupBy("token").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high")
-    shared = stored(shared.select("token"), "shared-tokens")  # frees the disk of counting before the join
-    rows = stored(rows.join(shared, "token", "left_semi"), "line-tokens")
-
-    # Lines that share a token are compared with two of them, drawn anew each time, which joins most
-    # groups of copies; what then is still apart is compared with all lines of the other groups. A draw
-    # without a new pair says nothing about the lines not drawn, so that comparison follows at once.
-    links, tested, groups, turn = None, None, None, 0
-    while turn <= LEADER_TURNS:
-        grouped = rows if groups is None else rows.join(groups, F.col("line") == F.col("node"), "left")
-        component = F.col("line") if groups is None else F.coalesce("component", "line")
-        grouped = grouped.select("token", "line", "size", "parity", "place", component.alias("component")).distinct()
-        entry = F.struct(F.xxhash64("token", "line", F.lit(turn)).alias("draw"), *grouped.columns[1:])
-        leaders = grouped.groupBy("token").agg(
-            F.min(entry).alias("low"), F.max(entry).alias("high"), F.min("component").alias("c0"), F.max("component").alias("c1")
-        )
-        leaders = leaders.where("c0 <> c1").select("token", F.explode(F.array("low", "high")).alias("other")).select("token", "other.*").drop("draw")
-        if turn == LEADER_TURNS:
-            leaders = grouped.join(leaders, "token", "left_semi")
-        pairs = grouped.join(leaders.toDF("token", "line_b", "size_b", "parity_b", "place_b", "component_b"), "token").where("component <> component_b")
-        pairs = possible(pairs, minimum).select(F.greatest("line", "line_b").alias("a"), F.least("line", "line_b").alias("b")).distinct()
-        pairs = stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "line-pairs")
-        if pairs.isEmpty():
-            turn = LEADER_TURNS if turn < LEADER_TURNS else turn + 1
-            continue
-        turn += 1
-        found = stored(_confirmed(pairs, lines, documents, minimum), "line-links")
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        links = found if links is None else links.unionByName(found)
-        groups = stored(components(links), "line-groups")
-    if groups is None:
-        groups = lines.select(F.col("line").alias("node"), F.col("line").alias("component")).limit(0)
-
-    grouped = lines.select("doc_id", "line_no", "line").join(groups, F.col("line") == F.col("node"), "left")
-    grouped = grouped.select("doc_id", "line_no", F.coalesce("component", "line").alias("group"))
-    first = grouped.groupBy("group").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    return grouped.join(first, "group").where(F.struct("doc_id", "line_no") != F.col("first")).select("doc_id", "line_no")
+    places = prefixed_lines(documents, minimum)
+    lines = places.groupBy("line").agg(
+        F.min(F.struct("doc_id", "line_no")).alias("first"), F.first("size").alias("size"), F.first("parity").alias("parity"), F.max("prefix").alias("prefix")
+    )
+    lines = stored(lines, "distinct-lines")
+
+    entries = lines.select("first", "line", "size", "parity", F.posexplode("prefix").alias("place", "token"))
+    sharing = Window.partitionBy("token").orderBy("first")
+    one = F.struct("line", "size", "parity", "place")
+    entries = entries.withColumns(
+        {"rank": F.row_number().over(sharing), "earliest": F.first(one).over(sharing), "before": F.lag(one).over(sharing), "next": F.lead("line").over(sharing)}
+    )
+    entries = stored(entries.where("rank > 1 or next is not null").drop("next"), "shared-tokens")
+    near = entries.where("rank > 1").select("line", "size", "parity", "place", F.explode(F.array_distinct(F.array("earliest", "before"))).alias("b"))
+    tested = _pairs(near, minimum)
+    tested = stored(tested, "line-pairs")
+    matched = stored(_confirmed(tested, lines, documents, minimum), "matched-lines")
+
+    rest = entries.where("rank > 2").join(matched, "line", "left_anti").select("token", "rank", "line", "size", "parity", "place")
+    earlier = entries.select("token", F.col("rank").alias("rank_b"), one.alias("b"))
+    rest = _pairs(rest.join(earlier, "token").where("rank_b < rank"), minimum).join(tested, ["line", "earlier"], "left_anti")
+    rest = stored(rest, "line-pairs")
+    if not rest.isEmpty():
+        matched = matched.unionByName(stored(_confirmed(rest, lines, documents, minimum), "matched-lines"))
+
+    copies = places.join(lines.select("line", "first"), "line").where(F.struct("doc_id", "line_no") != F.col("first"))
+    firsts = lines.join(matched, "line", "left_semi").select("first.doc_id", "first.line_no")
+    return copies.select("doc_id", "line_no").unionByName(firsts)
 
 
 def possible(pairs: DataFrame, minimum: int) -> DataFrame:
@@ -218,16 +217,23 @@ def possible(pairs: DataFrame, minimum: int) -> DataFrame:
     return pairs.where(close & enough & alike)
 
 
+def _pairs(pairs: DataFrame, minimum: int) -> DataFrame:
+    """``line, earlier`` of the pairs of an entry and another one, ``b``, that may be similar."""
+    flat = pairs.withColumns({f"{c}_b": F.col(f"b.{c}") for c in ("size", "parity", "place")})
+    return possible(flat, minimum).select("line", F.col("b.line").alias("earlier")).distinct()
+
+
 def without_repeated_lines(documents: DataFrame, minimum: int = MINIMUM) -> DataFrame:
     """The documents without lines that repeat an earlier line; all columns stay, whatever their names.
 
-    A document that loses every line goes, as nothing of its own is left. All others keep their
-    remaining text exactly; null and empty texts stay as they are.
+    A document that loses lines and has only blank ones left goes, as nothing of its own is left. All others
+    keep their remaining text exactly; null and empty texts stay as they are.
     """
     gone = stored(repeated_lines(documents, minimum), "repeated-lines").groupBy("doc_id").agg(F.collect_list("line_no").alias("gone"))
     rows = documents.select("doc_id", F.struct(*[documents[c] for c in documents.columns]).alias("row")).join(gone, "doc_id", "left")
     parts = F.split("row.text", "\n", -1)
     left = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "gone")
-    rows = rows.where(F.col("gone").isNull() | (F.size(parts) > F.size("gone")))
     text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(F.array_join(F.transform(left, lambda k: F.get(parts, k)), "\n"))
+    rows = rows.select("row", "gone", text.alias("left")).where(F.col("gone").isNull() | F.col("left").rlike(r"[^ \t-\r]"))
+    text = F.col("left")
     return rows.select(*[text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in documents.columns])
