@@ -180,13 +180,14 @@ def repeated_lines(documents: DataFrame, minimum: int = MINIMUM) -> DataFrame:
     )
     lines = stored(lines, "distinct-lines")
 
-    entries = lines.select("first", "line", "size", "parity", F.posexplode("prefix").alias("place", "token"))
+    # Most tokens stand in one line only; they go before the rest of a line joins its tokens.
+    entries = lines.select("line", F.posexplode("prefix").alias("place", "token"))
+    entries = entries.withColumn("n", F.count("*").over(Window.partitionBy("token"))).where("n > 1").drop("n")
+    entries = stored(entries, "shared-tokens").join(lines.drop("prefix"), "line")
     sharing = Window.partitionBy("token").orderBy("first")
     one = F.struct("line", "size", "parity", "place")
-    entries = entries.withColumns(
-        {"rank": F.row_number().over(sharing), "earliest": F.first(one).over(sharing), "before": F.lag(one).over(sharing), "next": F.lead("line").over(sharing)}
-    )
-    entries = stored(entries.where("rank > 1 or next is not null").drop("next"), "shared-tokens")
+    entries = entries.withColumns({"rank": F.row_number().over(sharing), "earliest": F.first(one).over(sharing), "before": F.lag(one).over(sharing)})
+    entries = stored(entries, "line-tokens")
     near = entries.where("rank > 1").select("line", "size", "parity", "place", F.explode(F.array_distinct(F.array("earliest", "before"))).alias("b"))
     tested = _pairs(near, minimum)
     tested = stored(tested, "line-pairs")
