@@ -9,7 +9,7 @@ costs a partial aggregate, not a window sort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.tax_ids import loader_form
@@ -81,6 +81,23 @@ def upsert_operators(current: DataFrame | None, incoming: DataFrame) -> DataFram
     ).select(*OPERATOR_COLUMNS)
 
 
+def operator_versions(incoming: DataFrame) -> DataFrame:
+    """Every operator's entry over time, as ``upsert_operators`` would have it after each fetching time.
+
+    ``incoming`` are cleaned records whose ``seq`` begins with ``fetched_at``. A version lasts while all four values
+    stay the same; the newest has no ``valid_to``.
+    """
+    values = [c for c in OPERATOR_COLUMNS if c != "tax_id"]
+    last = [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("seq"))).alias(c) for c in values]
+    fetched = incoming.groupBy("tax_id", F.col("seq.fetched_at").alias("valid_from")).agg(*last)
+    time = Window.partitionBy("tax_id").orderBy("valid_from")
+    entries = fetched.select("tax_id", "valid_from", F.struct(*[F.last(c, ignorenulls=True).over(time).alias(c) for c in values]).alias("entry"))
+    entries = entries.withColumn("before", F.lag("entry").over(time)).filter(~F.col("entry").eqNullSafe(F.col("before")))
+    return entries.select(
+        "tax_id", F.row_number().over(time).alias("version"), "entry.*", "valid_from", F.lead("valid_from").over(time).alias("valid_to")
+    )
+
+
 def add_missing_operators(operators: DataFrame, expenses: DataFrame) -> DataFrame:
     """Add a stub for each expense tax id the operators table lacks; existing rows never change.
 

@@ -142,19 +142,29 @@ def upsert_operators(spark: SparkSession, folder: str) -> DataFrame:
     return chain.operators(spark, folder)
 
 
+def _file_records(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Records of all fetched registry files in the shape of the stored registry, written with the skipped files."""
+    staged = stages.written(registry_source.read_registry_files(read_table(spark, folder, "registry_files")), f"{out}/pieces")
+    stages.written(registry_source.skipped_files(staged), f"{out}/skipped")
+    return stages.written(registry_source.registry_records(staged), f"{out}/records")
+
+
 def refresh_operators_from_files(spark: SparkSession, folder: str) -> DataFrame:
     """The operators table from all fetched registry files.
 
-    The records, in the shape of the stored registry, and the skipped files are written beside it: lookups and
-    enrichment can read the former in place of the registry.
+    The records and the skipped files are written beside it: lookups and enrichment can read the former in place of
+    the registry.
     """
     out = run_folder(spark, "registry-files")
-    staged = stages.written(registry_source.read_registry_files(read_table(spark, folder, "registry_files")), f"{out}/pieces")
-    stages.written(registry_source.skipped_files(staged), f"{out}/skipped")
-    records = stages.written(registry_source.registry_records(staged), f"{out}/records")
+    records = _file_records(spark, folder, out)
     return stages.written(registry.upsert_operators(None, registry.clean_operators(records)), f"{out}/operators")
 
 
+def operator_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The history of every operator's registry entry over all fetched files."""
+    return registry.operator_versions(registry.clean_operators(_file_records(spark, folder, run_folder(spark, "registry-files"))))
+
+
 def add_missing_operators(spark: SparkSession, folder: str) -> DataFrame:
     return chain.operators_with_stubs(spark, folder)
 
@@ -220,6 +230,10 @@ def expense_volatility(spark: SparkSession, folder: str) -> DataFrame:
     return growth.expense_volatility(chain.expenses(spark, folder), chain.operators(spark, folder))
 
 
+def market_shares(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.market_shares(chain.expenses(spark, folder), chain.operators(spark, folder))
+
+
 def restated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return restatements.restated_lines(read_table(spark, folder, "ledger_lines"))
 
