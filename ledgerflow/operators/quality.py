@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.amounts import amount_unparsed
-from ledgerflow.functions.tax_ids import digits_only, is_valid_tax_id
+from ledgerflow.functions.periods import period_from_path, period_label
+from ledgerflow.functions.tax_ids import digits_only, is_valid_tax_id, loader_form
+from ledgerflow.operators.cleaning import FOURTEEN_DIGITS
 from ledgerflow.operators.normalize import EXPENSE_ACCOUNT_PREFIXES, account_matches
 
 PCT = "decimal(5,1)"
@@ -260,3 +262,58 @@ def dropped_lines_by_archive(lines: DataFrame, prefixes=EXPENSE_ACCOUNT_PREFIXES
         F.count_if(F.col("year").isNotNull() & (rid.isNull() | (rid == ""))).alias("no_id"),
         F.count_if(amount_unparsed(F.col("vl_saldo_final"))).alias("unparsed_amount"),
     )
+
+
+def lost_expenses(consolidated: DataFrame, expenses: DataFrame, operators: DataFrame) -> DataFrame:
+    """Consolidated rows that loading drops for want of a usable tax id, each with the operator it probably belongs to.
+
+    That is the operator whose registry id is the row's entity id up to leading zeros: one that equals it as it is,
+    else the one with the smallest tax id. ``loaded_amount`` is what was loaded for it in the same quarter.
+    ``expenses`` are the rows that were loaded; nothing is reassigned.
+    """
+    usable = F.coalesce(loader_form(F.col("tax_id")).rlike(FOURTEEN_DIGITS), F.lit(False))
+    lost = consolidated.filter(~usable).select("entity_id", "year", "quarter", "amount")
+
+    def key(column: str) -> Column:
+        return F.regexp_replace(column, "^0+", "").alias("_key")
+
+    known = operators.select("registry_id", F.col("tax_id").alias("suggested_tax_id"), F.col("name").alias("suggested_name"), key("registry_id"))
+    fits = lost.select("entity_id", key("entity_id")).distinct().join(known, "_key")
+    best = F.min(F.struct(F.col("registry_id") != F.col("entity_id"), "suggested_tax_id", "suggested_name")).alias("_best")
+    best = fits.groupBy("entity_id").agg(best).select("entity_id", "_best.suggested_tax_id", "_best.suggested_name")
+    loaded = expenses.groupBy(F.col("tax_id").alias("suggested_tax_id"), "year", "quarter").agg(
+        F.sum("amount").cast("decimal(25,2)").alias("loaded_amount")
+    )
+    found = lost.join(best, "entity_id", "left").join(loaded, ["suggested_tax_id", "year", "quarter"], "left")
+    return found.select("entity_id", "year", "quarter", "amount", "suggested_tax_id", "suggested_name", "loaded_amount")
+
+
+def missing_filings(history: DataFrame, problems: DataFrame, operators: DataFrame) -> DataFrame:
+    """Runs of quarters that an operator didn't file, from its first filed quarter to the newest that anyone filed.
+
+    ``problems`` are what could not be read, with the archive's path: a run is marked when one of its quarters had
+    such an archive. Any row of ``history`` counts as filed, whatever its amount.
+    """
+    number = F.col("year") * 4 + F.col("quarter") - 1
+    filed = history.filter("tax_id <> ''").select("tax_id", number.alias("q")).distinct()
+    newest = filed.agg(F.max("q").alias("newest"))
+    period = F.inline(F.array(period_from_path(F.col("archive_path"))))
+    damaged = problems.filter(F.col("problem").startswith("unreadable")).select("archive_path").distinct().select(period)
+    # One row: there are few quarters.
+    damaged = damaged.filter("year is not null").agg(F.collect_set(number).alias("damaged"))
+    following = F.lead("q").over(Window.partitionBy("tax_id").orderBy("q"))
+    runs = filed.withColumn("again", following).crossJoin(F.broadcast(newest.crossJoin(damaged)))
+    runs = runs.select("tax_id", (F.col("q") + 1).alias("low"), (F.coalesce("again", F.col("newest") + 1) - 1).alias("high"), "again", "damaged")
+
+    def label(q: str) -> Column:
+        return period_label(F.floor(F.col(q) / 4), F.col(q) % 4 + 1)
+
+    return runs.filter("low <= high").join(operators.select("tax_id", "name"), "tax_id", "left").select(
+        "tax_id",
+        "name",
+        label("low").alias("first_missing"),
+        label("high").alias("last_missing"),
+        (F.col("high") - F.col("low") + 1).cast("int").alias("n_quarters"),
+        F.col("again").isNotNull().alias("resumed"),
+        F.exists("damaged", lambda q: q.between(F.col("low"), F.col("high"))).alias("damaged_source"),
+    )

@@ -461,14 +461,30 @@ def ingest_landed_archives(spark: SparkSession, folder: str) -> DataFrame:
     return landed.ingest_landed_archives(spark, folder)
 
 
+def _history(spark: SparkSession, folder: str, store: str) -> DataFrame:
+    tables = [read_table(spark, folder, name) for name in ("ledger_archives", "workbook_archives")]
+    return history.refresh(chain.ledger_lines(spark, folder), tables, chain.registry(spark, folder), store)[0]
+
+
 def refresh_expense_history(spark: SparkSession, folder: str) -> DataFrame:
     """The whole expense history from staged lines and all landed and back-filled archives, also published as tables.
 
     A standing store makes later runs read new archives only (``history.refresh``); this report starts a fresh one.
     """
-    tables = [read_table(spark, folder, name) for name in ("ledger_archives", "workbook_archives")]
+    return _history(spark, folder, run_folder(spark, "history"))
+
+
+def missing_filings(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarters missing from operators' expense histories, and whether a damaged archive may be the cause."""
     store = run_folder(spark, "history")
-    return history.refresh(chain.ledger_lines(spark, folder), tables, chain.registry(spark, folder), store)[0]
+    rows = _history(spark, folder, store)
+    return quality.missing_filings(rows, history.reported_problems(spark, store), chain.operators(spark, folder))
+
+
+def lost_expenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Expense without a usable tax id, with the operator that fetched registry files suggest."""
+    known = refresh_operators_from_files(spark, folder)
+    return quality.lost_expenses(chain.consolidated(spark, folder), chain.expenses(spark, folder), known)
 
 
 def union_sources(spark: SparkSession, folder: str) -> DataFrame:
