@@ -1,16 +1,19 @@
 """Find credentials in texts, by known shapes and by how little a compressor can foresee them.
 
 Known shapes are assignments to a secret's name, access key ids and long hexadecimal strings. Beyond
-these, strings of 16 characters or more that follow a sensitive word are candidates. A compressor that
-has been given a dictionary of identifiers and the text around the candidate then says how many more
-bytes the candidate takes: identifiers, words and repeated names cost next to nothing, random strings
-nearly their full entropy.
+these, any string of 16 characters or more that is given to a sensitive name is a candidate. A compressor
+primed with identifiers and words of programming, and with the text around the candidate, then says how many
+more bytes the candidate takes: names and phrases shrink, random strings keep nearly their full length.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from functools import cache
+from itertools import accumulate
+from pydoc_data.topics import topics
 
 import pyarrow as pa
 import zstandard
@@ -21,38 +24,54 @@ from ledgerflow.llm.common import slices, texts
 ASSIGN = re.compile(rb"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE)
 ACCESS = re.compile(rb"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(rb"[0-9a-f]{32,}")
+VALUE = rb"""["']?([A-Za-z0-9+/_=~.-]{15,}[A-Za-z0-9+/_=~-])"""
 CONTEXT = re.compile(
-    rb"""(?:authorization|bearer|credentials?|private[_-]?key|access[_-]?key|client[_-]?id|signature|passphrase|pwd|auth)\b"""
-    rb"""["']?[\x20:=,]{1,4}(?:bearer\x20|basic\x20)?["']?([A-Za-z0-9+/_=-]{16,})""",
+    rb"""(?:(?:pass(?:word|wd|phrase)?|pwd|secret|token|credentials?|auth(?:orization)?|signature|"""
+    rb"""(?:api|access|account|client|encryption|master|private|shared|signing)[_-]?(?:key|id))(?:[_-][a-z0-9]{1,20}){0,3}"""
+    rb"""["'\])]{0,2}\x20*(?:=>|:=|[=:,])\x20*(?:bearer\x20|basic\x20)?|\bbearer\x20+)"""
+    + VALUE,
     re.IGNORECASE,
 )
+CONSTANT = re.compile(rb"[A-Z]{2,}(?:_[A-Z]+)+")
 KINDS = ("assign", "access", "hex", "novel")
 WINDOW = 512
-LEAST_NOVELTY = 0.6
-# Names and phrases that surround credentials in code and configuration, without being secret.
-IDENTIFIERS = b" ".join(
-    b"authorization bearer basic credentials private_key access_key client_id signature passphrase password "
-    b"secret token api_key username localhost example placeholder changeme undefined environment variable "
-    b"process.env os.environ getenv config settings default required optional string boolean function return "
-    b"import export public static final class self this null none true false ABCDEFGHIJKLMNOPQRSTUVWXYZ "
-    b"abcdefghijklmnopqrstuvwxyz 0123456789 xxxxxxxxxxxxxxxx 0000000000000000 https://www.example.com/index.html".split()
-)
+LEAST_NOVELTY = 0.78
+DICTIONARY_BYTES = 40_000
+# Stands before every window, so that a short text is measured like a long one.
+SETTINGS = b"""import os
+# settings of the service
+host = "db.example.org"
+port = 5432
+user_name = os.environ.get("USER_NAME", "default")
+timeout_seconds = 30
+log_level = "warning"
+"""
+
+
+@cache
+def identifiers() -> bytes:
+    """A compression dictionary of identifiers and words, fitted to Python's own manual."""
+    text = (re.sub(r"\s+", " ", topics[name]).encode() for name in sorted(topics))
+    parts = [topic[k : k + 300] for topic in text for k in range(0, len(topic), 300)]
+    return zstandard.train_dictionary(DICTIONARY_BYTES, parts, level=3).as_bytes()
 
 
 class Novelty:
     """Marginal compressed bytes of a string after its surroundings without its copies, per byte of the string."""
 
-    def __init__(self) -> None:
-        words = zstandard.ZstdCompressionDict(IDENTIFIERS, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        self.compress = zstandard.ZstdCompressor(level=9, dict_data=words, write_content_size=False).compress
+    def __init__(self, dictionary: bytes) -> None:
+        words = zstandard.ZstdCompressionDict(dictionary)
+        self.compress = zstandard.ZstdCompressor(level=3, dict_data=words, write_content_size=False).compress
 
     def of(self, text: bytes, start: int, end: int) -> float:
         own = text[start:end]
         # A copy nearby would foretell the string, however random it is; copies may reach over the edges.
         before = text[max(0, start - WINDOW - len(own)) : start].replace(own, b"")[-WINDOW:]
         after = text[end : end + WINDOW + len(own)].replace(own, b"")[:WINDOW]
-        around = before + after
-        return (len(self.compress(around + own)) - len(self.compress(around))) / len(own)
+        around = SETTINGS + before + after
+        # Names of constants are as foreseeable as the same words in small letters.
+        plain = CONSTANT.sub(lambda m: m[0].lower(), own)
+        return (len(self.compress(around + plain)) - len(self.compress(around))) / len(own)
 
 
 def spans(text: bytes, novelty: Novelty) -> list[tuple[int, int, int]]:
@@ -60,10 +79,12 @@ def spans(text: bytes, novelty: Novelty) -> list[tuple[int, int, int]]:
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    known = list(found)
+    found.sort()
+    starts, ends = [start for start, _, _ in found], [0, *accumulate((end for _, _, end in found), max)]
     for m in CONTEXT.finditer(text):
         start, end = m.span(1)
-        if all(end <= a or b <= start for a, _, b in known) and novelty.of(text, start, end) >= LEAST_NOVELTY:
+        # The furthest end of the known spans that start before the candidate's end.
+        if ends[bisect_left(starts, end)] <= start and novelty.of(text, start, end) >= LEAST_NOVELTY:
             found.append((start, 3, end))
     return sorted(found)
 
@@ -73,10 +94,11 @@ def secret_spans(documents: DataFrame) -> DataFrame:
 
     ``start`` and ``end`` (exclusive) count code points. A null or empty text has no spans.
     """
+    dictionary = identifiers()
     kind = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())])
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        novelty = Novelty()
+        novelty = Novelty(dictionary)
         for batch in slices(batches):
             rows = []
             for text in texts(batch):
@@ -103,10 +125,11 @@ def masked(text: bytes, novelty: Novelty, mask: bytes = b"[secret]") -> bytes:
 
 def without_secrets(documents: DataFrame) -> DataFrame:
     """The documents with every credential in ``text`` masked; null texts and all other columns stay."""
+    dictionary = identifiers()
     place = documents.columns.index("text")
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        novelty = Novelty()
+        novelty = Novelty(dictionary)
         for batch in slices(batches):
             values = batch.column(place).cast(pa.binary()).to_pylist()
             cleaned = pa.array([None if x is None else masked(x, novelty) for x in values], pa.binary()).cast(pa.string())
