@@ -72,12 +72,9 @@ def _with_parents(accounts: DataFrame) -> DataFrame:
     return found.fillna(False, ["has_parent"])
 
 
-def double_counted_expenses(lines: DataFrame, restated: DataFrame) -> DataFrame:
-    """An entity's consolidated expense per quarter in four parts that add up to it.
-
-    ``repeated``: lines staged again; ``superseded``: what corrections took back, by ``restated`` lines;
-    ``nested``: what an account's parent holds as well; ``net``: the rest. Nothing is removed from any table.
-    """
+def _balances(lines: DataFrame, restated: DataFrame) -> DataFrame:
+    """Per entity, expense account and quarter: the ``amount`` of all lines, of each line ``one`` time, and what is
+    ``left`` once corrections have replaced the balances they restate."""
     entity, account = F.trim("reg_ans").alias("entity_id"), F.trim("cd_conta_contabil").alias("account")
     kept = lines.filter(account_matches(F.col("cd_conta_contabil"), EXPENSE_ACCOUNT_PREFIXES) & (F.trim("reg_ans") != ""))
     kept = kept.select(entity, account, "archive_path", "member_name", "line_no", parse_amount(F.col("vl_saldo_final")).alias("amount"))
@@ -92,10 +89,45 @@ def double_counted_expenses(lines: DataFrame, restated: DataFrame) -> DataFrame:
         F.sum("all").cast(TOTAL).alias("amount"), F.sum("one").cast(TOTAL).alias("one")
     )
     corrected = restated.select(F.col("registry_id").alias("entity_id"), "account", "year", "quarter", "restated_amount")
-    parts = _with_parents(accounts).join(corrected, keys, "left").withColumns(
-        {"repeated": F.col("amount") - F.col("one"), "left": F.coalesce(F.col("restated_amount").cast(TOTAL), F.col("one"))}
-    )
+    left = F.coalesce(F.col("restated_amount").cast(TOTAL), F.col("one")).alias("left")
+    return accounts.join(corrected, keys, "left").select(*keys, "amount", "one", left)
+
+
+def double_counted_expenses(lines: DataFrame, restated: DataFrame) -> DataFrame:
+    """An entity's consolidated expense per quarter in four parts that add up to it.
+
+    ``repeated``: lines staged again; ``superseded``: what corrections took back, by ``restated`` lines;
+    ``nested``: what an account's parent holds as well; ``net``: the rest. Nothing is removed from any table.
+    """
+    parts = _with_parents(_balances(lines, restated)).withColumn("repeated", F.col("amount") - F.col("one"))
     nested, net = (F.when(F.col("has_parent") == has, F.col("left")).otherwise(F.lit(0).cast(MONEY)) for has in (True, False))
     parts = parts.withColumns({"superseded": F.col("one") - F.col("left"), "nested": nested, "net": net})
     names = ("amount", "repeated", "superseded", "nested", "net")
     return parts.groupBy("entity_id", "year", "quarter").agg(*[F.sum(name).cast(TOTAL).alias(name) for name in names])
+
+
+def cost_structure(lines: DataFrame, restated: DataFrame, categories: DataFrame) -> DataFrame:
+    """Each year's expense per operator category and ledger account, sub-accounts rolled up and nothing counted twice.
+
+    Balances are year-to-date, so an entity's newest quarter of a year counts. A balance belongs to its own account
+    and to each shorter code down to the nearest account that the entity filed above it, whose balance holds it
+    already. ``categories`` has one row per ``entity_id``; entities without a category form a group of their own.
+    """
+    balances = _balances(lines, restated)
+    newest = balances.groupBy("entity_id", "year").agg(F.max("quarter").alias("quarter"))
+    counted = balances.join(newest, ["entity_id", "year", "quarter"]).select("entity_id", "year", "account", "left")
+    # Every code that an account begins with, itself included, meets the entity's filed accounts by equality.
+    code = F.explode(F.transform(F.sequence(F.lit(1), F.length("account")), lambda n: F.substring("account", F.lit(1), n)))
+    codes = counted.select("*", code.alias("code"))
+    own = counted.select("entity_id", "year", F.col("account").alias("code"))
+    above = codes.filter("code <> account").join(own, ["entity_id", "year", "code"], "left_semi")
+    above = above.groupBy("entity_id", "year", "account").agg(F.max(F.length("code")).alias("held"))
+    codes = codes.join(above, ["entity_id", "year", "account"], "left")
+    part = F.when(F.length("code") > F.coalesce("held", F.lit(0)), F.col("left")).otherwise(F.lit(0).cast(MONEY))
+    per_entity = codes.groupBy("entity_id", "year", "code").agg(F.sum(part).alias("amount"), F.max(F.col("code") == F.col("account")).alias("filed"))
+    found = per_entity.join(categories, "entity_id", "left").groupBy("category", "year", F.col("code").alias("account")).agg(
+        F.count("*").alias("n_operators"), F.sum("amount").cast(TOTAL).alias("amount"), F.max("filed").alias("filed")
+    )
+    named = lines.filter(account_matches(F.col("cd_conta_contabil"), EXPENSE_ACCOUNT_PREFIXES) & (F.trim("descricao") != ""))
+    named = named.groupBy(F.trim("cd_conta_contabil").alias("account")).agg(F.max("descricao").alias("description"))
+    return found.filter("filed").join(named, "account", "left").select("category", "year", "account", "description", "n_operators", "amount")

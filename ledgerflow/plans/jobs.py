@@ -242,6 +242,13 @@ def double_counted_expenses(spark: SparkSession, folder: str) -> DataFrame:
     return restatements.double_counted_expenses(chain.ledger_lines(spark, folder), restated_lines(spark, folder))
 
 
+def cost_structure(spark: SparkSession, folder: str) -> DataFrame:
+    """What health expense is spent on, per operator category, year and ledger account."""
+    lines = read_table(spark, folder, "ledger_lines").select(*chain.LEDGER_COLUMNS, "descricao")
+    known = chain.enriched(chain.consolidated(spark, folder), chain.registry(spark, folder))
+    return restatements.cost_structure(lines, restated_lines(spark, folder), known.select("entity_id", "category").distinct())
+
+
 # Search-service views.
 
 
