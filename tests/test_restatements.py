@@ -7,7 +7,7 @@ from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
 from ledgerflow.operators.growth import expense_volatility
-from ledgerflow.operators.restatements import double_counted_expenses, restated_lines
+from ledgerflow.operators.restatements import cost_structure, double_counted_expenses, restated_lines
 from ledgerflow.plans.stages import load_summaries_file
 from ledgerflow.sources.stage import scan_summaries_file
 
@@ -121,3 +121,27 @@ def test_bad_lines_of_a_summaries_file_are_kept_apart(spark):
     assert rejected["GAMA"] == (["total_not_a_number", "n_rows_missing"], None)
     assert rejected["DELTA"][0][0] == rejected["OMEGA"][0][0] == "line_malformed" and rejected["DELTA"][1] == "DELTA,RJ,1"
     assert scan_summaries_file(spark, f"{folder}/none.csv").count() == 0
+
+
+def test_costs_count_each_balance_once_under_every_code(spark):
+    """Operator 1 filed 411 above its parts; operator 2 filed parts only, and a quarter that a later one replaces."""
+    later = "2024/2T2024.zip"
+    lines = ledger(spark, [
+        (1, later, "m", 1, "1", "41", "100,00"),
+        (1, later, "m", 2, "1", "411", "60,00"),
+        (1, later, "m", 3, "1", "4111", "25,00"),
+        (1, later, "m", 3, "1", "4111", "25,00"),
+        (1, PLAIN, "m", 4, "2", "4111", "999,00"),
+        (1, later, "m", 5, "2", "4111", "7,00"),
+        (1, later, "m", 6, "2", "4112", "0"),
+        (1, later, "m", 7, "3", "4112", "5,00"),
+    ]).selectExpr("*", "if(cd_conta_contabil = '411', 'Care', ' ') descricao")
+    categories = spark.createDataFrame([("1", "A"), ("2", "A"), ("3", None)], "entity_id string, category string")
+    found = {tuple(r) for r in cost_structure(lines, restated_lines(lines), categories).collect()}
+    assert found == {
+        ("A", 2024, "41", None, 2, Decimal(107)),
+        ("A", 2024, "411", "Care", 2, Decimal(67)),
+        ("A", 2024, "4111", None, 2, Decimal(32)),
+        ("A", 2024, "4112", None, 1, Decimal(0)),
+        (None, 2024, "4112", None, 1, Decimal(5)),
+    }
