@@ -5,13 +5,14 @@ Both read staged ledger lines, whose amounts are year-to-date balances per opera
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.amounts import MONEY, amount_unparsed, parse_amount
-from ledgerflow.functions.periods import file_name_of, period_from_path
+from ledgerflow.functions.periods import file_name_of
 from ledgerflow.operators.consolidate import TOTAL
 from ledgerflow.operators.normalize import EXPENSE_ACCOUNT_PREFIXES, account_matches, with_archive_period
+from ledgerflow.session import run_folder
 
 CORRECTION_PREFIX = "retificacao_"
 KEYS = ["registry_id", "account", "year", "quarter"]
@@ -59,38 +60,37 @@ def restated_lines(lines: DataFrame) -> DataFrame:
 def _with_parents(accounts: DataFrame) -> DataFrame:
     """Add ``has_parent``: whether the entity filed, for the same quarter, an account that this one's code begins with.
 
-    Every code is listed under each of its shorter beginnings, which meet the filed accounts by equality.
+    In order of codes, an account's own range ends where its code goes on with the largest byte. A code has a parent
+    if it comes before the end of an earlier range.
     """
-    keys = ["entity_id", "year", "quarter"]
-    lengths = F.sequence(F.lit(1), F.length("account") - 1)
-    beginnings = accounts.filter(F.length("account") > 1).select(
-        *keys, "account", F.explode(F.transform(lengths, lambda n: F.substring("account", F.lit(1), n))).alias("parent")
-    )
-    filed = accounts.select(*keys, F.col("account").alias("parent"))
-    nested = beginnings.join(filed, [*keys, "parent"], "left_semi").select(*keys, "account").distinct()
-    found = accounts.join(nested.withColumn("has_parent", F.lit(True)), [*keys, "account"], "left")
-    return found.fillna(False, ["has_parent"])
+    earlier = Window.partitionBy("entity_id", "year", "quarter").orderBy("account").rowsBetween(Window.unboundedPreceding, -1)
+    code = F.col("account").cast("binary")
+    end = F.max(F.concat(code, F.expr("X'FF'"))).over(earlier)
+    return accounts.withColumn("has_parent", F.coalesce(end > code, F.lit(False)))
 
 
 def _balances(lines: DataFrame, restated: DataFrame) -> DataFrame:
     """Per entity, expense account and quarter: the ``amount`` of all lines, of each line ``one`` time, and what is
-    ``left`` once corrections have replaced the balances they restate."""
-    entity, account = F.trim("reg_ans").alias("entity_id"), F.trim("cd_conta_contabil").alias("account")
-    kept = lines.filter(account_matches(F.col("cd_conta_contabil"), EXPENSE_ACCOUNT_PREFIXES) & (F.trim("reg_ans") != ""))
-    kept = kept.select(entity, account, "archive_path", "member_name", "line_no", parse_amount(F.col("vl_saldo_final")).alias("amount"))
-    places = kept.groupBy("entity_id", "account", "archive_path", "member_name", "line_no").agg(
-        F.sum("amount").alias("all"), F.min("amount").alias("one")
-    )
-    archives = places.groupBy("entity_id", "account", "archive_path").agg(F.sum("all").alias("all"), F.sum("one").alias("one"))
-    # The period is a generated row, which keeps filters on it off the scan.
-    period = F.inline(F.array(period_from_path(F.col("archive_path"))))
+    ``left`` once corrections have replaced the balances they restate.
+
+    Reports read the balances several times, so they are written once, into the checkpoint folder.
+    """
     keys = ["entity_id", "account", "year", "quarter"]
-    accounts = archives.select("entity_id", "account", "all", "one", period).filter("year is not null").groupBy(*keys).agg(
-        F.sum("all").cast(TOTAL).alias("amount"), F.sum("one").cast(TOTAL).alias("one")
+    entity, account = F.trim("reg_ans").alias("entity_id"), F.trim("cd_conta_contabil").alias("account")
+    kept = with_archive_period(lines, large=True).filter(
+        account_matches(F.col("cd_conta_contabil"), EXPENSE_ACCOUNT_PREFIXES) & (F.trim("reg_ans") != "")
     )
+    place = ("archive_path", "member_name", "line_no")
+    kept = kept.select(entity, account, "year", "quarter", *place, parse_amount(F.col("vl_saldo_final")).alias("amount"))
+    # Dealt by balance, copies of a line meet where their balance is summed: lines are shuffled once.
+    places = kept.repartition(*keys).groupBy(*keys, *place).agg(F.sum("amount").alias("all"), F.min("amount").alias("one"))
+    accounts = places.groupBy(*keys).agg(F.sum("all").cast(TOTAL).alias("amount"), F.sum("one").cast(TOTAL).alias("one"))
     corrected = restated.select(F.col("registry_id").alias("entity_id"), "account", "year", "quarter", "restated_amount")
     left = F.coalesce(F.col("restated_amount").cast(TOTAL), F.col("one")).alias("left")
-    return accounts.join(corrected, keys, "left").select(*keys, "amount", "one", left)
+    balances = accounts.join(corrected, keys, "left").select(*keys, "amount", "one", left)
+    path = run_folder(lines.sparkSession, "balances")
+    balances.write.parquet(path)
+    return lines.sparkSession.read.schema(balances.schema).parquet(path)
 
 
 def double_counted_expenses(lines: DataFrame, restated: DataFrame) -> DataFrame:

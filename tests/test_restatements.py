@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import tempfile
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
@@ -79,6 +80,21 @@ def test_four_parts_add_up_to_the_consolidated_amount(spark):
     assert all(r[3] == sum(r[4:]) for r in found)
 
 
+def test_nested_accounts_are_found_in_one_pass(spark, capsys):
+    """Against a comparison of all pairs of codes; a code is not copied for each of its beginnings."""
+    draw = random.Random(4)
+    codes = {(e, q, "41" + "".join(draw.choices("12é", k=draw.randint(0, 5)))) for e in "12" for q in (1, 2) for _ in range(40)}
+    lines = ledger(spark, [(1, f"2024/{q}T2024.zip", "m", n, e, code, f"{n + 1},00") for n, (e, q, code) in enumerate(sorted(codes))])
+    nested: dict = {}
+    for n, (e, q, code) in enumerate(sorted(codes)):
+        held = any((e, q, code[:k]) in codes for k in range(1, len(code)))
+        nested[e, q] = nested.get((e, q), 0) + (n + 1) * held
+    found = double_counted_expenses(lines, restated_lines(lines))
+    assert {(r.entity_id, r.quarter): r.nested for r in found.collect()} == nested
+    found.explain()
+    assert "Generate" not in capsys.readouterr().out
+
+
 def test_volatility_skips_quarters_after_a_gap(spark):
     expenses = [
         ("a", 2023, 1, "10"), ("a", 2023, 2, "20"), ("a", 2023, 3, "30"), ("a", 2023, 4, "40"), ("a", 2024, 1, "10"),
