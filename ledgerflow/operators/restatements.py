@@ -18,6 +18,8 @@ CORRECTION_PREFIX = "retificacao_"
 KEYS = ["registry_id", "account", "year", "quarter"]
 # Lines staged at one time are ordered by where they stand; a later one replaces an earlier one.
 ORDER = ("ingested_at", "archive_path", "member_name", "line_no")
+# No expense account has a shorter code.
+SHORTEST_CODE = min(map(len, EXPENSE_ACCOUNT_PREFIXES))
 
 
 def _readable(text: Column) -> Column:
@@ -117,7 +119,7 @@ def cost_structure(lines: DataFrame, restated: DataFrame, categories: DataFrame)
     newest = balances.groupBy("entity_id", "year").agg(F.max("quarter").alias("quarter"))
     counted = balances.join(newest, ["entity_id", "year", "quarter"]).select("entity_id", "year", "account", "left")
     # Every code that an account begins with, itself included, meets the entity's filed accounts by equality.
-    code = F.explode(F.transform(F.sequence(F.lit(1), F.length("account")), lambda n: F.substring("account", F.lit(1), n)))
+    code = F.explode(F.transform(F.sequence(F.lit(SHORTEST_CODE), F.length("account")), lambda n: F.substring("account", F.lit(1), n)))
     codes = counted.select("*", code.alias("code"))
     own = counted.select("entity_id", "year", F.col("account").alias("code"))
     above = codes.filter("code <> account").join(own, ["entity_id", "year", "code"], "left_semi")

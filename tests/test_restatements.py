@@ -161,3 +161,11 @@ def test_costs_count_each_balance_once_under_every_code(spark):
         ("A", 2024, "4112", None, 1, Decimal(0)),
         (None, 2024, "4112", None, 1, Decimal(5)),
     }
+
+
+def test_costs_are_summed_from_stored_balances(spark, capsys):
+    """The report reads balances several times; only their table is read again, not the lines."""
+    lines = ledger(spark, [(1, PLAIN, "m", 1, "1", "41", "100,00")]).selectExpr("*", "'Care' descricao")
+    categories = spark.createDataFrame([("1", "A")], "entity_id string, category string")
+    cost_structure(lines, restated_lines(lines), categories).explain()
+    assert "FileScan parquet" in capsys.readouterr().out
