@@ -80,6 +80,20 @@ def test_window_scores_add_up_to_one():
     assert math.isclose(np.exp(head.log_probability(seen, following, scored).astype(float)).sum(), 1, rel_tol=1e-4)
 
 
+def test_training_takes_every_window_once(monkeypatch):
+    """Texts of 1 to 3,000 subwords: over a model's turns, steps score each of their subwords one time."""
+    taken = []
+    monkeypatch.setattr(attention_model.Head, "step", lambda self, seen, following, scored: taken.append((len(seen), int(scored.sum()))))
+    sizes = [1, 5, 40, 3000, 17, 700]
+    texts = [np.arange(n).astype(np.uint8).tobytes() for n in sizes]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(sizes))), pa.array(texts, pa.binary())], names=["doc_id", "classes"])
+    head = attention_model.Head(np.full((attention_model.CLASSES,) * 2, 1 / attention_model.CLASSES, np.float32))
+    turns = attention_model.ROUNDS
+    counted = [row["n"] for turn in range(turns) for out in attention_model._train(head, 0, turn, turns)(iter([batch])) for row in out.to_pylist()]
+    assert sum(scored for _, scored in taken) == sum(sizes)
+    assert sum(n for n, _ in taken) == sum(counted) and max(n for n, _ in taken) <= attention_model.STEP_WINDOWS
+
+
 def test_main_text_of_pages(spark):
     """Made-up pages with the usual parts around an article."""
     story = "The river was in the valley and it is said that a bridge of stone was there for the people of the town."
