@@ -17,6 +17,7 @@ from ledgerflow.operators.requests import _int_param
 from ledgerflow.plans import jobs
 from ledgerflow.sinks.export import export_csv, read_exported
 from ledgerflow.sources.archives import expand_archives
+from ledgerflow.streaming.landed import expense_lines_of, streamed_expense_lines
 
 HEADER = "REG_ANS;CD_CONTA_CONTABIL;DESCRICAO;VL_SALDO_FINAL\n"
 
@@ -104,3 +105,24 @@ def test_consolidation_sums_before_any_exchange(spark, tables):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     steps = re.findall(r"(Exchange|HashAggregate|FileScan)", plan)
     assert steps.count("FileScan") == 1 and steps[-2:] == ["HashAggregate", "FileScan"]
+
+
+def test_streamed_archives_give_the_same_lines_in_one_pass(spark, folder):
+    """A micro-batch reads its archive once and shuffles nothing, whatever the members' kinds."""
+    archives = spark.read.parquet(f"{folder}/ledger_archives.parquet")
+    quoted = zipped(b'cnpj,razao_social,valor\n"11222333000181","ALFA, ""SA""","7,50"\n1,2,3,4\n', "g.csv")
+    cells = "".join(f'<row>{"".join(f"<c t=\'inlineStr\'><is><t>{c}</t></is></c>" for c in row)}</row>' for row in (("CNPJ", "Operadora", "Valor"), ("5", '"B"', "2,25")))
+    book, space = io.BytesIO(), "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    with zipfile.ZipFile(book, "w") as file:
+        file.writestr("xl/workbook.xml", f'<workbook xmlns="{space}"/>')
+        file.writestr("xl/worksheets/sheet1.xml", f'<worksheet xmlns="{space}"><sheetData>{cells}</sheetData></worksheet>')
+    stamp = datetime(2025, 12, 1, tzinfo=timezone.utc)
+    more = [(90, "2023/1T2023.zip", stamp, bytearray(quoted)), (91, "2023/2T2023.zip", stamp, bytearray(zipped(book.getvalue(), "b.XLSX")))]
+    archives = archives.unionByName(spark.createDataFrame(more, archives.schema))
+    staged = sorted(map(str, expense_lines_of(archives, tempfile.mkdtemp(prefix="run-", dir="/tmp")).collect()))
+    streamed = streamed_expense_lines(archives)
+    assert sorted(map(str, streamed.collect())) == staged
+    assert {(r.name, r.amount) for r in streamed.where("archive_id >= 90").collect()} == {('ALFA, "SA"', Decimal("7.50")), ('"B"', Decimal("2.25"))}
+    streamed.createOrReplaceTempView("plan_under_test")
+    plan = spark.sql("EXPLAIN SELECT * FROM plan_under_test").first()[0]
+    assert plan.count("MapInPandas") == 1 and "Exchange" not in plan
