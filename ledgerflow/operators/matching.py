@@ -15,7 +15,7 @@ they alone are checked against every text, by a conditional join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import LIKE_ESCAPE, fold
@@ -44,23 +44,25 @@ def _term_grams(pattern_folded: str) -> str:
 
 
 def match_terms(terms: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs ``(term_key, key)`` where text ``key`` matches the term's ``pattern``.
+    """Pairs ``(term_key, key)`` where a text of ``key`` matches the term's ``pattern``.
 
     ``terms`` has columns ``term_key`` and ``pattern``; ``texts`` has ``key`` and
-    ``text``. Null texts never match. Each matching pair appears once per term
-    row and text row.
+    ``text``, one row or more per key. Null texts never match. Each pair appears
+    once per term row, however many of the key's texts match, so pairs need no
+    ``distinct``, which would hold them all in memory.
     """
-    folded_texts = texts.filter(F.col("text").isNotNull()).select(
-        "key", fold(F.col("text")).alias("_ft")
-    )
-    text_grams = folded_texts.filter(F.length("_ft") >= 1).select(
-        "key", F.explode(F.expr(_grams_of("_ft"))).alias("gram")
+    folded_texts = texts.filter(F.col("text").isNotNull()).groupBy("key").agg(
+        F.collect_set(fold(F.col("text"))).alias("_fts")
     )
+    grams = f"array_distinct(flatten(transform(filter(_fts, t -> length(t) > 0), t -> {_grams_of('t')})))"
+    text_grams = folded_texts.select("key", F.explode(F.expr(grams)).alias("gram"))
     gram_counts = text_grams.groupBy("gram").agg(F.count(F.lit(1)).alias("_n"))
 
     folded_terms = terms.select("term_key", fold(F.col("pattern")).alias("_fp"))
     folded_terms = folded_terms.withColumn("_grams", F.expr(_term_grams("_fp")))
-    like = F.like(F.col("_ft"), F.concat(F.lit("%"), F.col("_fp"), F.lit("%")), F.lit(LIKE_ESCAPE))
+
+    def like(text: Column) -> Column:
+        return F.like(text, F.concat(F.lit("%"), F.col("_fp"), F.lit("%")), F.lit(LIKE_ESCAPE))
 
     selective = folded_terms.filter(F.size("_grams") > 0)
     per_gram = selective.select("term_key", "_fp", F.explode("_grams").alias("gram")).join(
@@ -70,9 +72,11 @@ def match_terms(terms: DataFrame, texts: DataFrame) -> DataFrame:
     rarest = per_gram.groupBy("term_key", "_fp").agg(
         F.min_by(F.col("gram"), F.coalesce(F.col("_n"), F.lit(0))).alias("gram")
     )
-    candidates = rarest.join(text_grams, "gram", "inner").join(folded_texts, "key", "inner")
-    selective_pairs = candidates.filter(like).select("term_key", "key")
+    # The index compresses so well that it looks small enough to broadcast, but every task would hold it unpacked.
+    candidates = rarest.join(text_grams.hint("merge"), "gram", "inner").join(folded_texts, "key", "inner")
+    matching = F.exists("_fts", lambda text: F.contains(text, F.col("gram")) & like(text))
+    selective_pairs = candidates.filter(matching).select("term_key", "key")
 
     broad = folded_terms.filter(F.size("_grams") == 0).select("term_key", "_fp")
-    broad_pairs = broad.join(folded_texts, like, "inner").select("term_key", "key")
+    broad_pairs = folded_texts.join(F.broadcast(broad), F.exists("_fts", like), "inner").select("term_key", "key")
     return selective_pairs.unionByName(broad_pairs)

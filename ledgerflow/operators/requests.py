@@ -224,10 +224,8 @@ def answer_statistics_requests(requests: DataFrame, operators: DataFrame, summar
     terms = reqs.select("term_key").distinct()
     named = terms.filter(F.col("term_key") != "").select("term_key", F.col("term_key").alias("pattern"))
 
-    op_texts_name = operators.select(F.col("tax_id").alias("key"), F.col("name").alias("text"))
-    op_texts_id = operators.select(F.col("tax_id").alias("key"), F.col("tax_id").alias("text"))
-    op_matches = match_terms(named, op_texts_name).unionByName(match_terms(named, op_texts_id)).distinct()
-    op_matches = op_matches.withColumnRenamed("key", "tax_id")
+    op_texts = operators.select(F.col("tax_id").alias("key"), F.explode(F.array("name", "tax_id")).alias("text"))
+    op_matches = match_terms(named, op_texts).withColumnRenamed("key", "tax_id")
 
     # Totals: matching operators, and summaries whose tax id is a matching operator's.
     n_ops = op_matches.groupBy("term_key").agg(F.count(F.lit(1)).alias("n_operators"))
@@ -246,21 +244,12 @@ def answer_statistics_requests(requests: DataFrame, operators: DataFrame, summar
     )
     view = summaries.join(ops, summaries["tax_id"] == ops["_op_tax_id"], "left").select(
         F.struct(F.col("name").alias("n"), F.col("state").alias("s")).alias("_skey"),
-        F.col("_op_tax_id"),
         F.coalesce(F.col("_op_state"), F.col("state")).alias("_state"),
         F.col("total"),
-        F.col("name").alias("_s_name"),
-        F.col("tax_id").alias("_s_tax_id"),
-    )
-    by_summary = match_terms(
-        named, view.select(F.col("_skey").alias("key"), F.col("_s_name").alias("text"))
-    ).unionByName(match_terms(named, view.select(F.col("_skey").alias("key"), F.col("_s_tax_id").alias("text"))))
-    by_operator = op_matches.join(
-        view.select(F.col("_op_tax_id").alias("tax_id"), F.col("_skey").alias("key")), "tax_id", "inner"
-    ).select("term_key", "key")
-    view_rows = by_summary.unionByName(by_operator).distinct().join(
-        view.withColumnRenamed("_skey", "key"), "key", "inner"
+        F.array("name", "tax_id", "_op_name", "_op_tax_id").alias("_texts"),
     )
+    view_matches = match_terms(named, view.select(F.col("_skey").alias("key"), F.explode("_texts").alias("text")))
+    view_rows = view_matches.join(view.withColumnRenamed("_skey", "key"), "key", "inner")
     all_view = view.withColumn("term_key", F.lit(""))
 
     def leading_state(rows: DataFrame) -> DataFrame:

@@ -95,6 +95,13 @@ def test_term_matching_equals_brute_force(spark, terms):
     assert got == want
 
 
+def test_a_term_matches_a_key_once_whichever_of_its_texts_match(spark):
+    t = spark.createDataFrame([(x, x) for x in ("saude", "vida", "_", "xyz")], "term_key string, pattern string")
+    rows = [("1", "ALFA SAÚDE"), ("1", "SAÚDE ALFA"), ("1", None), ("2", "VIDA"), ("2", "SAUDE VIDA"), ("3", None)]
+    matches = match_terms(t, spark.createDataFrame(rows, "key string, text string"))
+    assert sorted(map(tuple, matches.collect())) == [("_", "1"), ("_", "2"), ("saude", "1"), ("saude", "2"), ("vida", "2")]
+
+
 @pytest.fixture
 def operators(spark):
     rows = [(f"{i:014d}", None, n, None, "SP") for i, n in enumerate(NAMES)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from ledgerflow.operators.matching import match_terms
 from ledgerflow.plans import jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas")
@@ -39,3 +40,10 @@ def test_windows_are_partitioned(spark, tables):
         plan = plan_of(spark, job(spark, tables))
         for spec in re.findall(r"windowspecdefinition\(([^)]*)", plan):
             assert not spec.startswith(("specifiedwindowframe", "row_number", "lag")), spec
+
+
+def test_term_matching_broadcasts_no_index(spark):
+    terms = spark.sql("SELECT 'a' AS term_key, 'saude' AS pattern")
+    texts = spark.sql("SELECT '1' AS key, 'SAUDE TOTAL' AS text")
+    joins = re.findall(r"\) (\w+Join) ?(?:\w+)?\nLeft keys \[1\]: \[gram#\d+\][^\n]*\n[^\n]*\nJoin type: Inner", plan_of(spark, match_terms(terms, texts)))
+    assert set(joins) == {"SortMergeJoin"}
